@@ -46,8 +46,13 @@ NAMED_EDGE_COLUMNS = [
 
 
 def node_type_dimension(spark: SparkSession) -> DataFrame:
-    """The fixed node-type dimension: id int, name string."""
-    return spark.createDataFrame(NODE_TYPES, "id int, name string")
+    """The fixed node-type dimension: id int, name string.
+
+    Built as an inline table, so plans that read it twice are recognised as identical
+    and their exchanges are reused.
+    """
+    rows = ", ".join(f"({i}, '{name}')" for i, name in NODE_TYPES)
+    return spark.sql(f"SELECT CAST(id AS INT) AS id, name FROM VALUES {rows} AS t(id, name)")
 
 
 def filter_edges_by_weight(edges: DataFrame, above: float = EDGE_WEIGHT_CUT) -> DataFrame:
@@ -99,19 +104,21 @@ def usable_nodes(
     return out
 
 
-def name_endpoints(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def name_endpoints(edges: DataFrame, nodes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Resolve source and destination ids to terms with two inner joins.
 
     An edge with a missing end gives no row; a node id declared on two lines gives two
-    rows per end. Extra edge columns (such as `relation_type_name`) are carried along.
+    rows per end. Both joins read the same node projection, so Spark builds (and
+    shuffles or broadcasts) it once and reuses the exchange for the second join.
+    Node columns listed in `carry` come along as `source_<c>` and `destination_<c>`.
     """
-    src = nodes.select(F.col("id").alias("_src_id"), F.col("name").alias("source_name"))
-    dst = nodes.select(F.col("id").alias("_dst_id"), F.col("name").alias("destination_name"))
-    return (
-        edges.join(src, edges["source"] == src["_src_id"])
-        .drop("_src_id")
-        .join(dst, F.col("destination") == dst["_dst_id"])
-        .drop("_dst_id")
+    ends = nodes.select("id", "name", *carry)
+    e, s, d = edges.alias("e"), ends.alias("s"), ends.alias("d")
+    joined = e.join(s, F.col("e.source") == F.col("s.id")).join(d, F.col("e.destination") == F.col("d.id"))
+    extra = [F.col(f"s.{c}").alias(f"source_{c}") for c in carry]
+    extra += [F.col(f"d.{c}").alias(f"destination_{c}") for c in carry]
+    return joined.select(
+        "e.*", F.col("s.name").alias("source_name"), F.col("d.name").alias("destination_name"), *extra
     )
 
 

@@ -18,6 +18,7 @@ from lexrel.constants import EDGE_WEIGHT_CUT, KEPT_RELATION_IDS, KEPT_RELATIONS
 from lexrel.operators.graph import (
     filter_edges_by_type,
     filter_edges_by_weight,
+    name_endpoints,
     name_relation_types,
     usable_nodes,
 )
@@ -168,20 +169,7 @@ def candidate_edges(
     )
     kept = filter_edges_by_weight(filter_edges_by_type(edges), cut)
     kept_types = relation_types.filter(F.col("id").isin(KEPT_RELATION_IDS))
-    named = name_relation_types(kept, kept_types)
-    src = flagged.select(
-        F.col("id").alias("_s"), F.col("name").alias("source_name"), F.col("in_vocabulary").alias("source_in_vocabulary")
-    )
-    dst = flagged.select(
-        F.col("id").alias("_d"),
-        F.col("name").alias("destination_name"),
-        F.col("in_vocabulary").alias("destination_in_vocabulary"),
-    )
-    return (
-        named.join(src, named["source"] == src["_s"])
-        .join(dst, F.col("destination") == dst["_d"])
-        .drop("_s", "_d")
-    )
+    return name_endpoints(name_relation_types(kept, kept_types), flagged, carry=["in_vocabulary"])
 
 
 def vocabulary_coverage(candidates: DataFrame) -> DataFrame:

@@ -108,6 +108,18 @@ def build_pair_dataset(
     split); `'random'` assigns rows independently at random.
     """
     named = build_named_edges(relation_type_lines, dump_lines, vector_lines, cut, True, min_node_weight)
+    return pairs_from_named(named, relations, grain, method, seed, train_percent)
+
+
+def pairs_from_named(
+    named: DataFrame,
+    relations: Sequence[str] = PROFILED_NAMES,
+    grain: str = "pair",
+    method: str = "hash",
+    seed: int = SPLIT_SEED,
+    train_percent: int = TRAIN_PERCENT,
+) -> DataFrame:
+    """Pair matrix of named edges (one count per relation) with a train/test `split`."""
     matrix = pair_relation_matrix(named, relations)
     rows = expand_to_edges(named, matrix) if grain == "edge" else matrix
     if method == "hash":
@@ -115,36 +127,39 @@ def build_pair_dataset(
     return split_random(rows, train_percent / 100.0, seed, column="split")
 
 
-def reduced_word_vectors(
-    vector_lines: DataFrame, work_dir: str, k: int = PCA_COMPONENTS, dim: int = VECTOR_DIM
-) -> tuple[DataFrame, PCAModel, DataFrame]:
-    """Parse, fit PCA on every valid line, and reduce the first vector of each word.
-
-    Returns (valid vector lines, fitted model, reduced table). Valid lines are written
-    once, so the fit's passes read Parquet rather than re-parsing text; rejected lines
-    go to a quarantine output beside them.
-    """
+def parse_vectors_stage(vector_lines: DataFrame, work_dir: str, dim: int = VECTOR_DIM) -> DataFrame:
+    """Write valid vector lines (and a quarantine of the others) once; return the valid table."""
     spark = vector_lines.sparkSession
-    valid_path, reduced_path = f"{work_dir}/vectors", f"{work_dir}/reduced"
+    valid_path = f"{work_dir}/vectors"
     if not stage_done(spark, valid_path):
         parse_word_vectors(vector_lines, dim).write.mode("overwrite").parquet(valid_path)
         quarantine_vector_lines(vector_lines, dim).write.mode("overwrite").parquet(f"{work_dir}/vector_quarantine")
-    valid = spark.read.parquet(valid_path)
+    return spark.read.parquet(valid_path)
+
+
+def reduced_word_vectors(valid: DataFrame, work_dir: str, k: int = PCA_COMPONENTS) -> tuple[PCAModel, DataFrame]:
+    """Fit PCA on every valid vector line and reduce the first vector of each word.
+
+    `valid` should be a written table (line_no, word, vector): the fit makes several
+    passes over it. Returns (fitted model, reduced table written under `work_dir`).
+    """
+    spark = valid.sparkSession
+    reduced_path = f"{work_dir}/reduced"
     model = fit_pca(valid, k)
     if not stage_done(spark, reduced_path):
         reduce_vectors(first_vector_per_word(valid), model).write.mode("overwrite").parquet(reduced_path)
-    return valid, model, spark.read.parquet(reduced_path)
+    return model, spark.read.parquet(reduced_path)
 
 
 def build_features(
-    pairs: DataFrame, vector_lines: DataFrame, work_dir: str, relations: Sequence[str] = PROFILED_RELATIONS
+    pairs: DataFrame, valid_vectors: DataFrame, work_dir: str, relations: Sequence[str] = PROFILED_RELATIONS
 ) -> DataFrame:
     """Feature records for every pair row whose two terms have a vector, written as JSON
     lines per split under `<work_dir>/features` and read back."""
     spark = pairs.sparkSession
     out = f"{work_dir}/features"
     if not stage_done(spark, out):
-        _, _, reduced = reduced_word_vectors(vector_lines, work_dir)
+        _, reduced = reduced_word_vectors(valid_vectors, work_dir)
         write_features_json(build_pair_features(pairs, reduced, relations), out, mode="overwrite")
     return read_features_json(spark, out, relations)
 
@@ -199,5 +214,5 @@ def dump_to_predictions(
         dataset = build_pair_dataset(relation_type_lines, dump_lines, vector_lines)
         write_pairs_csv(dataset, dataset_dir, mode="overwrite")
     pairs = read_pairs_csv(spark, dataset_dir)
-    features = build_features(pairs, vector_lines, run_dir)
+    features = build_features(pairs, parse_vectors_stage(vector_lines, run_dir), run_dir)
     return train_and_predict(features, f"{run_dir}/predictions", params=params, parallelism=parallelism)

@@ -20,7 +20,7 @@ from lexrel.constants import (
     column_name,
 )
 from lexrel.operators import classify, features, graph, graph_stats, labels, profile, vector_stats
-from lexrel.plans import jobs
+from lexrel.plans import jobs, stages
 from lexrel.session import new_output_dir
 from lexrel.sources import export, pair_files, tables, word_vectors
 from lexrel.streaming import ingest
@@ -34,17 +34,23 @@ def _lines(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame,
 
 
 def _parsed(spark: SparkSession, tables_dir: str):
-    rt_lines, dump = tables.export_lines(spark, tables_dir)
-    return export.parse_relation_types(rt_lines), export.parse_nodes(dump), export.parse_edges(dump)
+    """Relation types, nodes and edges from the parse-once export stage."""
+    return stages.graph_tables(spark, tables_dir)
 
 
 def _vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return word_vectors.parse_vocabulary(tables.vector_lines(spark, tables_dir))
+    return stages.vocabulary(spark, tables_dir)
+
+
+def _word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One vector per word (first valid line) from the parse-once vector stage."""
+    return word_vectors.first_vector_per_word(stages.valid_vectors(spark, tables_dir))
 
 
 def _named(spark: SparkSession, tables_dir: str, cut=EDGE_WEIGHT_CUT, use_vocabulary: bool = True) -> DataFrame:
-    rt_lines, dump, vec = _lines(spark, tables_dir)
-    return jobs.build_named_edges(rt_lines, dump, vec, cut=cut, use_vocabulary=use_vocabulary)
+    rt, nodes, edges = _parsed(spark, tables_dir)
+    vocabulary = _vocabulary(spark, tables_dir) if use_vocabulary else None
+    return graph.named_edges(rt, nodes, edges, vocabulary, graph.node_type_dimension(spark), cut=cut)
 
 
 def _matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +65,7 @@ def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _features(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
     """Feature records of the published pairs, built under a fresh work folder."""
     work = new_output_dir(spark, label)
-    return jobs.build_features(_pairs(spark, tables_dir), tables.vector_lines(spark, tables_dir), work)
+    return jobs.build_features(_pairs(spark, tables_dir), stages.valid_vectors(spark, tables_dir), work)
 
 
 # ---------------------------------------------------------------- parsing and loading
@@ -67,17 +73,17 @@ def _features(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
 
 def parse_relation_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed relation-type table of the export."""
-    return export.parse_relation_types(tables.read_table(spark, tables_dir, tables.RELATION_TYPE_LINES))
+    return _parsed(spark, tables_dir)[0]
 
 
 def parse_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed node table of the export."""
-    return export.parse_nodes(tables.read_table(spark, tables_dir, tables.DUMP_LINES))
+    return _parsed(spark, tables_dir)[1]
 
 
 def parse_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed edge table of the export."""
-    return export.parse_edges(tables.read_table(spark, tables_dir, tables.DUMP_LINES))
+    return _parsed(spark, tables_dir)[2]
 
 
 def parse_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,38 +93,33 @@ def parse_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid word-vector lines as word and 300 doubles."""
-    return word_vectors.parse_word_vectors(tables.vector_lines(spark, tables_dir))
+    return stages.valid_vectors(spark, tables_dir)
 
 
 def quarantine_vector_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word-vector lines that are not one word and exactly 300 numbers."""
-    return word_vectors.quarantine_vector_lines(tables.vector_lines(spark, tables_dir))
-
-
-def _checked_with_table(lines: DataFrame, name: str) -> DataFrame:
-    out = export.checked_export(lines)
-    return out.withColumn("table_name", F.lit(name))
+    checked = stages.checked_vector_table(spark, tables_dir)
+    return checked.filter(~F.col("valid")).select("line_no", "word", "numbers", "value", "reason")
 
 
 def quarantine_dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export lines that look like records (or are unrecognised) but do not parse."""
-    rt_lines, dump = tables.export_lines(spark, tables_dir)
-    checked = _checked_with_table(rt_lines, tables.RELATION_TYPE_LINES).unionByName(
-        _checked_with_table(dump, tables.DUMP_LINES)
-    )
+    checked = stages.checked_export_table(spark, tables_dir)
     return checked.filter(F.col("reason").isNotNull()).select("table_name", "line_no", "kind", "value", "reason")
 
 
 def dump_record_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and malformed lines per table and record kind, for the export and the vector file."""
-    rt_lines, dump, vec = _lines(spark, tables_dir)
-    export_kinds = _checked_with_table(rt_lines, tables.RELATION_TYPE_LINES).unionByName(
-        _checked_with_table(dump, tables.DUMP_LINES)
-    ).select("table_name", "kind", F.col("reason").isNotNull().alias("bad"))
-    vec_checked = word_vectors.checked_vector_lines(vec).select("line_no", F.col("reason").isNotNull().alias("bad"))
+    export_kinds = stages.checked_export_table(spark, tables_dir).select(
+        "table_name", "kind", F.col("reason").isNotNull().alias("bad")
+    )
+    vec = tables.vector_lines(spark, tables_dir)
+    bad_lines = stages.checked_vector_table(spark, tables_dir).filter(~F.col("valid")).select(
+        "line_no", F.lit(True).alias("bad")
+    )
     vec_kinds = (
         vec.select("line_no", word_vectors.vector_line_kind(F.col("value")).alias("kind"))
-        .join(vec_checked, "line_no", "left")
+        .join(bad_lines, "line_no", "left")
         .select(
             F.lit(tables.VECTOR_LINES).alias("table_name"),
             "kind",
@@ -134,41 +135,54 @@ def dump_record_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One vector per word (first valid line); writes the table and a quarantine, never over existing output."""
-    vec = tables.vector_lines(spark, tables_dir)
+    checked = stages.checked_vector_table(spark, tables_dir)
     out = new_output_dir(spark, "word-vectors")
-    word_vectors.load_word_vectors(vec).write.mode("errorifexists").parquet(f"{out}/vectors")
-    word_vectors.quarantine_vector_lines(vec).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    valid = checked.filter(F.col("valid")).select("line_no", "word", "vector")
+    word_vectors.first_vector_per_word(valid).write.mode("errorifexists").parquet(f"{out}/vectors")
+    checked.filter(~F.col("valid")).select("line_no", "word", "numbers", "value", "reason").write.mode(
+        "errorifexists"
+    ).parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/vectors").select("word", "line_no", "vector", "lines")
 
 
 def load_graph_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse the export once; write relation types, nodes, edges and a quarantine; return all
-    valid records as one table with a `kind` column."""
-    rt_lines, dump = tables.export_lines(spark, tables_dir)
+    """Parse the export once; write relation types, nodes, edges and a quarantine as separate
+    tables (never over existing output); return all valid records with a `kind` column."""
     out = new_output_dir(spark, "graph-tables")
-    checked = _checked_with_table(rt_lines, tables.RELATION_TYPE_LINES).unionByName(
-        _checked_with_table(dump, tables.DUMP_LINES)
-    )
-    checked.write.mode("errorifexists").parquet(f"{out}/checked")
-    parsed = spark.read.parquet(f"{out}/checked")
-    from_rt = F.col("table_name") == tables.RELATION_TYPE_LINES
-    good = parsed.filter(
-        F.col("reason").isNull()
-        & F.when(from_rt, F.col("kind") == export.RELATION_TYPE).otherwise(F.col("kind").isin(export.NODE, export.EDGE))
-    )
-    good.filter(F.col("kind") == export.RELATION_TYPE).select(
-        "line_no", F.col("id").cast("int").alias("id"), "name", "extended_name", "info"
-    ).write.mode("errorifexists").parquet(f"{out}/relation_types")
-    good.filter(F.col("kind") == export.NODE).select(*export.NODE_COLUMNS).write.mode("errorifexists").parquet(f"{out}/nodes")
-    good.filter(F.col("kind") == export.EDGE).select(*export.EDGE_COLUMNS).write.mode("errorifexists").parquet(f"{out}/edges")
-    parsed.filter(F.col("reason").isNotNull()).select("table_name", "line_no", "kind", "value", "reason").write.mode(
-        "errorifexists"
-    ).parquet(f"{out}/quarantine")
-    return good.select(
-        "kind", "line_no", "id", "name", "extended_name", "info", "type", "source", "destination", "weight"
+    rt, nodes, edges = stages.graph_tables(spark, tables_dir)
+    rt.write.mode("errorifexists").parquet(f"{out}/relation_types")
+    nodes.write.mode("errorifexists").parquet(f"{out}/nodes")
+    edges.write.mode("errorifexists").parquet(f"{out}/edges")
+    quarantine_dump_lines(spark, tables_dir).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    rt, nodes, edges = (spark.read.parquet(f"{out}/{t}") for t in ("relation_types", "nodes", "edges"))
+    return (
+        _graph_record_shape(rt, export.RELATION_TYPE)
+        .unionByName(_graph_record_shape(nodes, export.NODE))
+        .unionByName(_graph_record_shape(edges, export.EDGE))
     )
 
 
+# Columns of the combined graph-record table and their types.
+GRAPH_RECORD_COLUMNS = [
+    ("id", "bigint"),
+    ("name", "string"),
+    ("extended_name", "string"),
+    ("info", "string"),
+    ("type", "int"),
+    ("source", "bigint"),
+    ("destination", "bigint"),
+    ("weight", "double"),
+]
+
+
+def _graph_record_shape(df: DataFrame, kind: str) -> DataFrame:
+    """One parsed table in the combined shape: kind, line_no, then every typed column (null if absent)."""
+    cols = [
+        (F.col(c).cast(t) if c in df.columns else F.lit(None).cast(t)).alias(c) for c, t in GRAPH_RECORD_COLUMNS
+    ]
+    return df.select(F.lit(kind).alias("kind"), "line_no", *cols)
+
+
 def graph_sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the parsed tables as SQL views and count the rows of each through SQL."""
     rt, nodes, edges = _parsed(spark, tables_dir)
@@ -238,8 +252,7 @@ def pair_relation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_pair_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled pair dataset built from the export: 17 counts per pair and a hash split."""
-    rt_lines, dump, vec = _lines(spark, tables_dir)
-    return jobs.build_pair_dataset(rt_lines, dump, vec)
+    return jobs.pairs_from_named(_named(spark, tables_dir))
 
 
 def label_pairs_by_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -362,8 +375,7 @@ def case_variant_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def relation_vector_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean cosine of raw vectors for positive and negative pairs of each modelled relation."""
-    vectors = word_vectors.load_word_vectors(tables.vector_lines(spark, tables_dir))
-    return vector_stats.relation_vector_similarity(_pairs(spark, tables_dir), vectors)
+    return vector_stats.relation_vector_similarity(_pairs(spark, tables_dir), _word_vectors(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- published pair set
@@ -451,21 +463,19 @@ def pair_dataset_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFra
 
 def attach_pair_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published pair rows with both terms' raw 300-value vectors."""
-    vectors = word_vectors.load_word_vectors(tables.vector_lines(spark, tables_dir))
-    return features.attach_pair_features(_pairs(spark, tables_dir), vectors)
+    return features.attach_pair_features(_pairs(spark, tables_dir), _word_vectors(spark, tables_dir))
 
 
 def fit_vector_pca(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eigenvalue and explained variance of the 20 principal components of all valid vectors."""
-    work = new_output_dir(spark, "pca")
-    valid, model, _ = jobs.reduced_word_vectors(tables.vector_lines(spark, tables_dir), work)
+    valid = stages.valid_vectors(spark, tables_dir)
+    model, _ = jobs.reduced_word_vectors(valid, new_output_dir(spark, "pca"))
     return features.pca_variance(model, valid)
 
 
 def reduce_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every word's first valid vector projected onto the 20 components."""
-    work = new_output_dir(spark, "reduced")
-    _, _, reduced = jobs.reduced_word_vectors(tables.vector_lines(spark, tables_dir), work)
+    _, reduced = jobs.reduced_word_vectors(stages.valid_vectors(spark, tables_dir), new_output_dir(spark, "reduced"))
     return reduced
 
 
@@ -539,7 +549,7 @@ def predict_relation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_predict_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest, tree and SVC per modelled relation; test labels and predictions as header CSV."""
     work = new_output_dir(spark, "train-predict")
-    feats = jobs.build_features(_pairs(spark, tables_dir), tables.vector_lines(spark, tables_dir), work)
+    feats = jobs.build_features(_pairs(spark, tables_dir), stages.valid_vectors(spark, tables_dir), work)
     return jobs.train_and_predict(feats, f"{work}/predictions")
 
 
@@ -556,14 +566,14 @@ def select_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_predict_conseq_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boosted trees for r_conseq alone; test labels and predictions as header CSV."""
     work = new_output_dir(spark, "conseq-boosted")
-    feats = jobs.build_features(_pairs(spark, tables_dir), tables.vector_lines(spark, tables_dir), work)
+    feats = jobs.build_features(_pairs(spark, tables_dir), stages.valid_vectors(spark, tables_dir), work)
     return jobs.train_and_predict(feats, f"{work}/predictions", relations=["r_conseq"], learners=["GBT"])
 
 
 def classify_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One forest (10 trees, depth 8) per modelled relation, all scored onto the test rows."""
     work = new_output_dir(spark, "classify")
-    feats = jobs.build_features(_pairs(spark, tables_dir), tables.vector_lines(spark, tables_dir), work)
+    feats = jobs.build_features(_pairs(spark, tables_dir), stages.valid_vectors(spark, tables_dir), work)
     return jobs.train_and_predict(
         feats,
         f"{work}/predictions",
@@ -597,7 +607,7 @@ def stream_dump_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the export's line files as a stream into node and edge tables."""
     out = new_output_dir(spark, "dump-stream")
     query = ingest.start_dump_ingest(
-        spark, f"{tables_dir.rstrip('/')}/{tables.DUMP_LINES}.parquet", f"{out}/tables", f"{out}/checkpoint"
+        spark, tables.table_glob(tables_dir, tables.DUMP_LINES), f"{out}/tables", f"{out}/checkpoint"
     )
     query.awaitTermination()
     return ingest.ingested_graph(spark, f"{out}/tables")
@@ -607,7 +617,7 @@ def stream_word_vector_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
     """Ingest the word-vector line files as a stream into a one-vector-per-word table."""
     out = new_output_dir(spark, "vector-stream")
     queries = ingest.start_word_vector_ingest(
-        spark, f"{tables_dir.rstrip('/')}/{tables.VECTOR_LINES}.parquet", f"{out}/tables", f"{out}/checkpoint"
+        spark, tables.table_glob(tables_dir, tables.VECTOR_LINES), f"{out}/tables", f"{out}/checkpoint"
     )
     for query in queries:
         query.awaitTermination()

@@ -32,6 +32,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def table_glob(tables_dir: str, name: str) -> str:
+    """A path glob matching exactly the file or folder of table `name`.
+
+    A file stream source watches a folder or a glob; the glob form lets a stream start
+    from a table stored as one file as well as from a folder of arriving files.
+    """
+    return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def export_lines(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The relation-type section and the node-and-edge section of the export."""
     return (
