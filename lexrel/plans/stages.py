@@ -25,6 +25,13 @@ from lexrel.sources import export, tables
 from lexrel.sources.word_vectors import checked_vector_lines
 
 
+VALID = "valid"
+REJECTED = "rejected"
+# Layout version of the stage tables; part of every stage folder name, so a changed
+# layout never reads a folder written by an older one.
+STAGE_LAYOUT = "2"
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Hash of every file under `paths`: path, length and modification time."""
     jvm = spark.sparkContext._jvm
@@ -41,7 +48,7 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 
 def _stage_dir(spark: SparkSession, label: str, paths: list[str]) -> str:
-    return f"{work_root(spark)}/lexrel-stage-{label}-{input_fingerprint(spark, paths)}"
+    return f"{work_root(spark)}/lexrel-stage-v{STAGE_LAYOUT}-{label}-{input_fingerprint(spark, paths)}"
 
 
 def _table_path(tables_dir: str, name: str) -> str:
@@ -85,16 +92,18 @@ def graph_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
 
 def checked_vector_table(spark: SparkSession, tables_dir: str, dim: int = VECTOR_DIM) -> DataFrame:
     """Every non-header vector line parsed once: line_no, word, numbers, vector, reason, value
-    (value kept only for rejected lines), partitioned by validity."""
+    (value kept only for rejected lines) and a boolean `valid`; stored partitioned by
+    validity, so reading valid vectors skips the rejected files."""
     paths = [_table_path(tables_dir, tables.VECTOR_LINES)]
     out = _stage_dir(spark, f"vectors{dim}", paths)
     if not stage_done(spark, out):
         checked = checked_vector_lines(tables.vector_lines(spark, tables_dir), dim)
         checked = checked.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).withColumn(
-            "valid", F.col("reason").isNull()
+            "status", F.when(F.col("reason").isNull(), F.lit(VALID)).otherwise(F.lit(REJECTED))
         )
-        checked.write.mode("overwrite").partitionBy("valid").parquet(out)
-    return spark.read.parquet(out)
+        checked.write.mode("overwrite").partitionBy("status").parquet(out)
+    table = spark.read.parquet(out)
+    return table.withColumn("valid", F.col("status") == VALID).drop("status")
 
 
 def vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
