@@ -18,8 +18,11 @@ from lexrel.constants import PROFILED_RELATIONS
 from lexrel.operators.features import FEATURE_COLUMNS
 from lexrel.operators.labels import PAIR_KEY
 
+# A null is written as a single NUL character, which no term contains, so an empty
+# string and a null stay distinct through a CSV round trip.
+NULL_MARKER = "\u0000"
 # CSV options that keep text exactly: quotes doubled inside quoted fields, no trimming of
-# leading or trailing spaces, and every string quoted so an empty term is not a null.
+# leading or trailing spaces, and nulls written as the marker.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -27,6 +30,7 @@ CSV_WRITE_OPTIONS = {
     "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": NULL_MARKER,
     "encoding": "UTF-8",
 }
 CSV_READ_OPTIONS = {
@@ -36,6 +40,7 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
+    "nullValue": NULL_MARKER,
     "mode": "FAILFAST",
     "encoding": "UTF-8",
 }
