@@ -1,7 +1,8 @@
 """Column expressions for reading the raw export and the word-vector file.
 
 Everything here is a built-in Spark SQL expression, so parsing stays inside the JVM and
-whole-stage code generation; no Python runs per row.
+whole-stage code generation; no Python runs per row. Field cleaning uses plain string
+functions (no regular expressions) because it runs on every field of every line.
 """
 
 from __future__ import annotations
@@ -13,22 +14,40 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # An optionally signed decimal number such as 12, 12.5, .5 or 12., the whole value.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# The same number, as a possessive fragment for use inside longer patterns.
+DECIMAL_FRAGMENT = r"[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)"
 # A header line of the word-vector file: two unsigned integers and one space.
 VECTOR_HEADER = r"^[0-9]+ [0-9]+\z"
-# A line that is empty or holds only whitespace.
-BLANK_TEXT = r"(?U)^\s*\z"
+# Unicode White_Space characters, trimmed from both ends of a field.
+WHITESPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
+
+def is_blank(c: Column) -> Column:
+    """True for an empty line or one holding only whitespace."""
+    return F.btrim(c, F.lit(WHITESPACE)) == ""
 
 
 def strip_key(c: Column) -> Column:
-    """Drop the text up to and including the first `=` (a `key=` prefix)."""
-    return F.regexp_replace(c, r"^[^=]*=", "")
+    """Drop the text up to and including the first `=` (a `key=` prefix), if any."""
+    return F.substr(c, F.instr(c, "=") + 1)
+
+
+def drop_trailing_quote(c: Column) -> Column:
+    """`c` without one trailing double quote, if it ends with one."""
+    return F.when(c.endswith('"'), F.substr(c, F.lit(1), F.length(c) - 1)).otherwise(c)
+
+
+def drop_leading_quote(c: Column) -> Column:
+    """`c` without one leading double quote, if it starts with one."""
+    return F.when(c.startswith('"'), F.substr(c, F.lit(2))).otherwise(c)
 
 
 def unquote_trim(c: Column) -> Column:
     """Drop one trailing quote, then one leading quote, then surrounding whitespace."""
-    c = F.regexp_replace(c, r'"\z', "")
-    c = F.regexp_replace(c, r'\A"', "")
-    return F.regexp_replace(c, r"(?U)\A\s+|\s+\z", "")
+    return F.btrim(drop_leading_quote(drop_trailing_quote(c)), F.lit(WHITESPACE))
 
 
 def field_value(pieces: Column, index: int) -> Column:

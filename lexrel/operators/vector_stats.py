@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lexrel.constants import MODELLED_RELATIONS, VECTOR_DIM
 from lexrel.operators.labels import PAIR_KEY
-from lexrel.sources.word_vectors import checked_vector_lines, first_token, is_header
+from lexrel.sources.word_vectors import checked_vector_lines, is_header, vector_fields
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -40,16 +40,19 @@ def vector_quality_report(lines: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
     """
     value = F.col("value")
     header = is_header(value)
-    tokens = F.split(F.rtrim(value), " ", -1)
-    numbers = F.slice(tokens, 2, F.size(tokens) - 1)
-    valid = (~header) & (F.size(tokens) == dim + 1) & F.forall(numbers, lambda t: t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"))
-    vec_norm = F.when(valid, norm(F.transform(numbers, lambda t: t.try_cast("double"))))
-    per_line = lines.select(
-        F.when(~header, first_token(value)).alias("word"),
+    fields = vector_fields(value, dim)
+    step = lines.select(
+        F.when(~header, fields["word"]).alias("word"),
         header.alias("is_header"),
-        valid.alias("valid"),
+        F.when(~header, fields["vector"]).alias("_vector"),
         ((~header) & value.endswith(" ")).alias("trailing"),
-        vec_norm.alias("norm"),
+    )
+    per_line = step.select(
+        "word",
+        "is_header",
+        F.col("_vector").isNotNull().alias("valid"),
+        "trailing",
+        norm(F.col("_vector")).alias("norm"),
     )
     per_word = per_line.groupBy("word").agg(
         F.count(F.lit(1)).alias("n"),

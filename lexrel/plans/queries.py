@@ -62,10 +62,9 @@ def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.pair_dataset(spark, tables_dir)
 
 
-def _features(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
-    """Feature records of the published pairs, built under a fresh work folder."""
-    work = new_output_dir(spark, label)
-    return jobs.build_features(_pairs(spark, tables_dir), stages.valid_vectors(spark, tables_dir), work)
+def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature records of the published pairs, from the shared feature stage."""
+    return stages.feature_records(spark, tables_dir)
 
 
 # ---------------------------------------------------------------- parsing and loading
@@ -113,18 +112,13 @@ def dump_record_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     export_kinds = stages.checked_export_table(spark, tables_dir).select(
         "table_name", "kind", F.col("reason").isNotNull().alias("bad")
     )
-    vec = tables.vector_lines(spark, tables_dir)
-    bad_lines = stages.checked_vector_table(spark, tables_dir).filter(~F.col("valid")).select(
-        "line_no", F.lit(True).alias("bad")
-    )
-    vec_kinds = (
-        vec.select("line_no", word_vectors.vector_line_kind(F.col("value")).alias("kind"))
-        .join(bad_lines, "line_no", "left")
-        .select(
-            F.lit(tables.VECTOR_LINES).alias("table_name"),
-            "kind",
-            ((F.col("kind") == word_vectors.VECTOR) & F.coalesce(F.col("bad"), F.lit(False))).alias("bad"),
-        )
+    value = F.col("value")
+    kind = word_vectors.vector_line_kind(value)
+    rejected = word_vectors.vector_fields(value)["reason"].isNotNull()
+    vec_kinds = tables.vector_lines(spark, tables_dir).select(
+        F.lit(tables.VECTOR_LINES).alias("table_name"),
+        kind.alias("kind"),
+        ((kind == word_vectors.VECTOR) & rejected).alias("bad"),
     )
     return (
         export_kinds.unionByName(vec_kinds)
@@ -481,21 +475,21 @@ def reduce_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_pair_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published pair rows with labels, split and both terms' 20-value reduced vectors."""
-    return _features(spark, tables_dir, "features")
+    return _features(spark, tables_dir)
 
 
 def feature_records_json_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature records written as JSON lines per split and read back."""
-    return _features(spark, tables_dir, "features-json")
+    return _features(spark, tables_dir)
 
 
 def assemble_pair_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One 40-value feature array per pair row: source then destination components."""
-    return features.assemble_features(_features(spark, tables_dir, "assembled"))
+    return features.assemble_features(_features(spark, tables_dir))
 
 
 def _single_learner(spark: SparkSession, tables_dir: str, relation: str, tag: str) -> DataFrame:
-    feats = _features(spark, tables_dir, f"fit-{tag.lower()}")
+    feats = _features(spark, tables_dir)
     frame = classify.model_frame(feats, [relation])
     train = frame.filter(F.col("split") == "train").persist()
     try:
@@ -534,7 +528,7 @@ def fit_boosted_trees_relation(spark: SparkSession, tables_dir: str) -> DataFram
 
 def predict_relation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A fitted r_isa forest applied to every feature row, appending `r_isa_RF_pred`."""
-    feats = _features(spark, tables_dir, "predict")
+    feats = _features(spark, tables_dir)
     frame = classify.model_frame(feats, ["r_isa"])
     train = frame.filter(F.col("split") == "train").persist()
     try:
@@ -548,9 +542,7 @@ def predict_relation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_predict_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest, tree and SVC per modelled relation; test labels and predictions as header CSV."""
-    work = new_output_dir(spark, "train-predict")
-    feats = jobs.build_features(_pairs(spark, tables_dir), stages.valid_vectors(spark, tables_dir), work)
-    return jobs.train_and_predict(feats, f"{work}/predictions")
+    return stages.relation_predictions(spark, tables_dir)
 
 
 def write_predictions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -565,21 +557,13 @@ def select_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_predict_conseq_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boosted trees for r_conseq alone; test labels and predictions as header CSV."""
-    work = new_output_dir(spark, "conseq-boosted")
-    feats = jobs.build_features(_pairs(spark, tables_dir), stages.valid_vectors(spark, tables_dir), work)
-    return jobs.train_and_predict(feats, f"{work}/predictions", relations=["r_conseq"], learners=["GBT"])
+    return stages.relation_predictions(spark, tables_dir, relations=["r_conseq"], learners=["GBT"])
 
 
 def classify_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One forest (10 trees, depth 8) per modelled relation, all scored onto the test rows."""
-    work = new_output_dir(spark, "classify")
-    feats = jobs.build_features(_pairs(spark, tables_dir), stages.valid_vectors(spark, tables_dir), work)
-    return jobs.train_and_predict(
-        feats,
-        f"{work}/predictions",
-        learners=["RF"],
-        params={"RF": {"numTrees": 10, "maxDepth": 8}},
-        tag_columns=False,
+    return stages.relation_predictions(
+        spark, tables_dir, learners=["RF"], params={"RF": {"numTrees": 10, "maxDepth": 8}}, tag_columns=False
     )
 
 
@@ -590,7 +574,7 @@ def relation_evaluation_metrics(spark: SparkSession, tables_dir: str) -> DataFra
 
 def relation_majority_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train majority class per modelled relation and its test accuracy."""
-    feats = _features(spark, tables_dir, "baseline")
+    feats = _features(spark, tables_dir)
     return classify.majority_baseline(classify.model_frame(feats, MODELLED_RELATIONS))
 
 

@@ -292,6 +292,42 @@ CASE_VARIANT_TERMS_SQL = _with(_PARSE) + """
 SELECT lower(word) AS folded, count(*) AS variants, list_sort(list(word)) AS words
 FROM (SELECT DISTINCT word FROM vocab) GROUP BY lower(word) HAVING count(*) >= 2"""
 
+
+_EXPORT_KIND = """CASE WHEN regexp_matches(value, '^\\s*$') THEN 'blank' WHEN starts_with(value, '//') THEN 'comment'
+  WHEN starts_with(value, 'rtid=') THEN 'relation_type' WHEN starts_with(value, 'eid=') THEN 'node'
+  WHEN starts_with(value, 'rid=') THEN 'edge' ELSE 'unknown' END"""
+_VECTOR_KIND = """CASE WHEN regexp_matches(value, '^\\s*$') THEN 'blank' WHEN starts_with(value, '//') THEN 'comment'
+  WHEN regexp_matches(value, '^[0-9]+ [0-9]+$') THEN 'header' ELSE 'vector' END"""
+
+# Lines and malformed lines per table and record kind.
+DUMP_RECORD_KINDS_SQL = _with(_PARSE) + f""",
+k AS (
+  SELECT 'relation_type_lines' AS table_name, {_EXPORT_KIND} AS kind, line_no,
+         starts_with(value, 'rtid=') AND line_no NOT IN (SELECT line_no FROM rt) AS rt_bad,
+         FALSE AS other_bad
+  FROM relation_type_lines
+  UNION ALL
+  SELECT 'dump_lines', {_EXPORT_KIND}, line_no, FALSE,
+         (starts_with(value, 'eid=') AND line_no NOT IN (SELECT line_no FROM nodes))
+         OR (starts_with(value, 'rid=') AND line_no NOT IN (SELECT line_no FROM edges))
+  FROM dump_lines
+)
+SELECT table_name, kind, count(*) AS lines,
+       count(*) FILTER (WHERE kind = 'unknown' OR (kind IN ('relation_type', 'node', 'edge') AND (rt_bad OR other_bad))) AS malformed
+FROM k GROUP BY ALL
+UNION ALL
+SELECT 'vector_lines', {_VECTOR_KIND} AS kind, count(*),
+       count(*) FILTER (WHERE {_VECTOR_KIND} = 'vector' AND line_no NOT IN (SELECT line_no FROM vectors))
+FROM vector_lines GROUP BY ALL"""
+
+# Valid vector lines.
+PARSE_WORD_VECTORS_SQL = _with(_PARSE) + " SELECT line_no, word, vector FROM vectors"
+
+# One vector per word: the first valid line, and the number of valid lines.
+LOAD_WORD_VECTORS_SQL = _with(_PARSE) + """
+SELECT word, min(line_no) AS line_no, arg_min(vector, line_no) AS vector, CAST(count(*) AS INTEGER) AS lines
+FROM vectors GROUP BY word"""
+
 # ---------------------------------------------------------------- published pair set
 
 _PROFILED = ", ".join(PROFILED_RELATIONS)
@@ -404,6 +440,9 @@ REFERENCE_SQL: dict[str, str] = {
     "graph_sql_views": GRAPH_SQL_VIEWS_SQL,
     "duplicate_vocabulary_words": DUPLICATE_VOCABULARY_WORDS_SQL,
     "case_variant_terms": CASE_VARIANT_TERMS_SQL,
+    "dump_record_kinds": DUMP_RECORD_KINDS_SQL,
+    "parse_word_vectors": PARSE_WORD_VECTORS_SQL,
+    "load_word_vectors": LOAD_WORD_VECTORS_SQL,
     "split_sizes": SPLIT_SIZES_SQL,
     "label_histogram": LABEL_HISTOGRAM_SQL,
     "label_prevalence": LABEL_PREVALENCE_SQL,

@@ -18,7 +18,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexrel.constants import VECTOR_DIM
+import json
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+from lexrel.constants import LEARNER_TAGS, MODELLED_RELATIONS, VECTOR_DIM
+from lexrel.plans import jobs
 from lexrel.plans.jobs import stage_done
 from lexrel.session import work_root
 from lexrel.sources import export, tables
@@ -114,3 +119,33 @@ def vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def valid_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid vector lines: line_no, word, vector."""
     return checked_vector_table(spark, tables_dir).filter(F.col("valid")).select("line_no", "word", "vector")
+
+
+def feature_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature records of the published pairs (reduced vectors of both terms), built once per
+    input version and read back from JSON lines."""
+    paths = [_table_path(tables_dir, tables.PAIR_DATASET), _table_path(tables_dir, tables.VECTOR_LINES)]
+    work = _stage_dir(spark, "features", paths)
+    return jobs.build_features(tables.pair_dataset(spark, tables_dir), valid_vectors(spark, tables_dir), work)
+
+
+def relation_predictions(
+    spark: SparkSession,
+    tables_dir: str,
+    relations: Sequence[str] = MODELLED_RELATIONS,
+    learners: Sequence[str] = LEARNER_TAGS,
+    params: Mapping[str, Mapping[str, Any]] | None = None,
+    tag_columns: bool = True,
+) -> DataFrame:
+    """Test predictions of every (relation, learner) model on the published pairs.
+
+    Fits are seeded, so the stage is keyed by the inputs and the model settings; reports
+    over the same inputs and settings share one training run.
+    """
+    paths = [_table_path(tables_dir, tables.PAIR_DATASET), _table_path(tables_dir, tables.VECTOR_LINES)]
+    settings = json.dumps([list(relations), list(learners), params or {}, tag_columns], sort_keys=True)
+    label = "predictions-" + hashlib.sha256(settings.encode()).hexdigest()[:10]
+    out = _stage_dir(spark, label, paths)
+    return jobs.train_and_predict(
+        feature_records(spark, tables_dir), out, relations, learners, params, tag_columns=tag_columns
+    )

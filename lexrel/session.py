@@ -20,6 +20,11 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state (one entry per word for the vector ingest) lives in RocksDB on local
+    # disk instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -34,12 +39,12 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def work_root(spark: SparkSession) -> str:
-    """The shared folder for stage outputs: the session's checkpoint folder.
+# Optional session setting: a subfolder of the checkpoint folder for this run's outputs.
+# Stage tables are shared by every run that uses the same subfolder (or none).
+WORK_SUBDIR_CONF = "spark.lexrel.workSubdir"
 
-    If the session names none, a local-mode session gets a new private folder (set as
-    its checkpoint folder); a cluster session must name one.
-    """
+
+def _checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
@@ -53,6 +58,18 @@ def work_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def work_root(spark: SparkSession) -> str:
+    """The shared folder for stage outputs: the session's checkpoint folder, or the
+    subfolder of it named by `spark.lexrel.workSubdir`.
+
+    If the session names no checkpoint folder, a local-mode session gets a new private
+    one (set as its checkpoint folder); a cluster session must name one.
+    """
+    root = _checkpoint_root(spark)
+    sub = spark.conf.get(WORK_SUBDIR_CONF, None)
+    return f"{root}/{sub.strip('/')}" if sub else root
+
+
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder under the work root for one run of one job."""
     return f"{work_root(spark)}/lexrel-{label}-{uuid.uuid4().hex[:12]}"

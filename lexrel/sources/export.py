@@ -6,11 +6,14 @@ The export mixes three record kinds, each a `|`-separated line:
 * nodes           `eid=1|n="chat"|t=1|w=120` (optionally followed by more fields)
 * edges           `rid=1|n1=1|n2=2|t=6|w=100`
 
-plus `//` comments and blank lines. Every parser is a projection of built-in expressions
-over a line table `(line_no, value)`, so parsing is a narrow, code-generated stage that
-scales with the number of input splits. Each record kind has a "checked" form that keeps
-every line of that kind with a `reason` (null for a good line); the typed parsers keep the
-good lines and the quarantine keeps the others.
+plus `//` comments and blank lines. Parsing is a chain of projections of built-in
+expressions over a line table `(line_no, value)`: a narrow, code-generated stage that
+scales with the number of input splits. Each step materialises its columns once (split
+pieces, cleaned fields, typed values), so no regular expression runs twice on a line; the
+node pattern runs once as a replace that lays out its groups for a split.
+
+Every line gets a `kind` and a `reason` (null for a good line). The typed parsers keep
+the good lines of their kind; the quarantine keeps the others.
 """
 
 from __future__ import annotations
@@ -19,19 +22,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexrel.functions.text import (
-    BLANK_TEXT,
-    field_value,
+    WHITESPACE,
+    drop_leading_quote,
+    drop_trailing_quote,
     first_reason,
+    is_blank,
     is_decimal_text,
     is_integer_text,
-    to_bigint,
-    to_double,
-    to_int,
+    strip_key,
 )
 
 # A node line, anchored at its first character. The term is the longest text that still
 # lets `"|t=` and `|w=` follow; anything after the weight digits is ignored.
 NODE_PATTERN = r'(?s)^eid=([0-9]+)\|n="(.+)"\|t=(-?[0-9]+)\|w=(-?[0-9]+)'
+# Separator used to lay out the node pattern's groups; the term goes last, so a term
+# containing it is still kept whole by a split limited to four parts.
+_GROUP_SEP = "\u0001"
 
 RELATION_TYPE = "relation_type"
 NODE = "node"
@@ -49,7 +55,7 @@ EDGE_FIELDS = ["id", "source", "destination", "type", "weight"]
 def line_kind(value: Column) -> Column:
     """Record kind of an export line: blank, comment, relation_type, node, edge or unknown."""
     return (
-        F.when(value.rlike(BLANK_TEXT), F.lit(BLANK))
+        F.when(is_blank(value), F.lit(BLANK))
         .when(value.startswith("//"), F.lit(COMMENT))
         .when(value.startswith("rtid="), F.lit(RELATION_TYPE))
         .when(value.startswith("eid="), F.lit(NODE))
@@ -58,87 +64,131 @@ def line_kind(value: Column) -> Column:
     )
 
 
-def relation_type_fields(value: Column) -> dict[str, Column]:
-    """Typed fields and rejection reason of a relation-type line.
+def _typed(text: str, dtype: str) -> Column:
+    """`text` column cast to `dtype` when it is integer (or, for double, decimal) text."""
+    ok = is_decimal_text(F.col(text)) if dtype == "double" else is_integer_text(F.col(text))
+    return F.when(ok, F.col(text).try_cast(dtype))
 
-    Fields are taken by position after splitting on every `|`, so a description holding
-    a `|` is cut there.
+
+def checked_export(lines: DataFrame) -> DataFrame:
+    """Every line with its kind, the typed columns of that kind, and a rejection reason.
+
+    Columns: kind, line_no, value, id, name, extended_name, info, type, source,
+    destination, weight, reason. Blank and comment lines have a null reason; unknown
+    lines are always rejected. Relation types and edges take their fields by position
+    after splitting on every `|` (so a description holding `|` is cut there); nodes
+    follow the anchored node pattern.
     """
-    pieces = F.split(value, r"\|", -1)
-    raw_id = field_value(pieces, 0)
-    return {
-        "id": to_int(raw_id),
-        "name": field_value(pieces, 1),
-        "extended_name": field_value(pieces, 2),
-        "info": field_value(pieces, 3),
-        "reason": first_reason(
-            (F.size(pieces) >= 4, "fewer than four fields"),
-            (raw_id != "", "empty id"),
-            (is_integer_text(raw_id), "id is not an integer"),
-            (to_int(raw_id).isNotNull(), "id overflows an int"),
-        ),
-    }
-
-
-def node_fields(value: Column) -> dict[str, Column]:
-    """Typed fields and rejection reason of a node line (null fields when it does not match)."""
-    matched = value.rlike(NODE_PATTERN)
-    raw_id = F.regexp_extract(value, NODE_PATTERN, 1)
-    raw_type = F.regexp_extract(value, NODE_PATTERN, 3)
-    raw_weight = F.regexp_extract(value, NODE_PATTERN, 4)
-    return {
-        "id": F.when(matched, to_bigint(raw_id)),
-        "name": F.when(matched, F.regexp_extract(value, NODE_PATTERN, 2)),
-        "type": F.when(matched, to_int(raw_type)),
-        "weight": F.when(matched, to_bigint(raw_weight).cast("double")),
-        "reason": first_reason(
-            (matched, 'not eid=ID|n="TERM"|t=TYPE|w=WEIGHT'),
-            (to_bigint(raw_id).isNotNull(), "id overflows a bigint"),
-            (to_int(raw_type).isNotNull(), "type overflows an int"),
-            (to_bigint(raw_weight).isNotNull(), "weight overflows a bigint"),
-        ),
-    }
-
-
-def edge_fields(value: Column) -> dict[str, Column]:
-    """Typed fields and rejection reason of an edge line, from its first five pieces."""
-    pieces = F.split(value, r"\|", -1)
-    raw = dict(zip(EDGE_FIELDS, (field_value(pieces, i) for i in range(5))))
-    checks: list[tuple[Column, str]] = [(F.size(pieces) >= 5, "fewer than five fields")]
-    checks += [(raw[n] != "", f"empty {n}") for n in EDGE_FIELDS]
-    checks += [(is_integer_text(raw[n]), f"{n} is not an integer") for n in EDGE_FIELDS[:4]]
-    checks.append((is_decimal_text(raw["weight"]), "weight is not a number"))
-    checks += [(to_bigint(raw[n]).isNotNull(), f"{n} overflows a bigint") for n in EDGE_FIELDS[:3]]
-    checks.append((to_int(raw["type"]).isNotNull(), "type overflows an int"))
-    return {
-        "id": to_bigint(raw["id"]),
-        "source": to_bigint(raw["source"]),
-        "destination": to_bigint(raw["destination"]),
-        "type": to_int(raw["type"]),
-        "weight": to_double(raw["weight"]),
-        "reason": first_reason(*checks),
-    }
-
-
-def _checked(lines: DataFrame, prefix: str, fields: dict[str, Column]) -> DataFrame:
-    return lines.filter(F.col("value").startswith(prefix)).select(
-        "line_no", "value", *(expr.alias(name) for name, expr in fields.items())
+    value, kind = F.col("value"), F.col("kind")
+    is_rt, is_node, is_edge = kind == RELATION_TYPE, kind == NODE, kind == EDGE
+    split_kind = is_rt | is_edge
+    node_groups = F.split(
+        F.regexp_replace(value, NODE_PATTERN + ".*", "$1" + _GROUP_SEP + "$3" + _GROUP_SEP + "$4" + _GROUP_SEP + "$2"),
+        _GROUP_SEP,
+        4,
+    )
+    # Each select materialises columns that later steps read several times; Spark keeps
+    # such projections apart instead of re-inlining the expressions.
+    step = lines.select("line_no", "value", line_kind(value).alias("kind"))
+    step = step.select("*", F.when(split_kind, F.split(value, r"\|", -1)).alias("_pieces"))
+    step = step.select(
+        "*",
+        F.size("_pieces").alias("_n"),
+        *[strip_key(F.get("_pieces", i)).alias(f"_k{i}") for i in range(5)],
+        F.when(is_node, value.rlike(NODE_PATTERN)).alias("_node_ok"),
+    )
+    step = step.select(
+        "*",
+        *[drop_trailing_quote(F.col(f"_k{i}")).alias(f"_q{i}") for i in range(5)],
+        F.when(F.col("_node_ok"), node_groups).alias("_groups"),
+    )
+    step = step.select(
+        "*",
+        *[F.btrim(drop_leading_quote(F.col(f"_q{i}")), F.lit(WHITESPACE)).alias(f"_f{i}") for i in range(5)],
+        *[F.get("_groups", i).alias(c) for i, c in enumerate(("_nid", "_ntype", "_nweight", "_nname"))],
+    )
+    step4 = step.select(
+        "kind",
+        "line_no",
+        "value",
+        "_n",
+        "_node_ok",
+        *[F.col(f"_f{i}") for i in range(5)],
+        F.when(is_rt, _typed("_f0", "int")).alias("_rt_id"),
+        F.when(is_edge, _typed("_f0", "bigint")).alias("_e_id"),
+        F.when(is_edge, _typed("_f1", "bigint")).alias("_e_src"),
+        F.when(is_edge, _typed("_f2", "bigint")).alias("_e_dst"),
+        F.when(is_edge, _typed("_f3", "int")).alias("_e_type"),
+        F.when(is_edge, _typed("_f4", "double")).alias("_e_weight"),
+        F.when(is_edge, is_decimal_text(F.col("_f4"))).alias("_e_weight_ok"),
+        *[F.when(is_edge, is_integer_text(F.col(f"_f{i}"))).alias(f"_e_int{i}") for i in range(4)],
+        _typed("_nid", "bigint").alias("_n_id"),
+        _typed("_ntype", "int").alias("_n_type"),
+        _typed("_nweight", "bigint").alias("_n_weight"),
+        "_nname",
+    )
+    rt_reason = first_reason(
+        (F.col("_n") >= 4, "fewer than four fields"),
+        (F.col("_f0") != "", "empty id"),
+        (is_integer_text(F.col("_f0")), "id is not an integer"),
+        (F.col("_rt_id").isNotNull(), "id overflows an int"),
+    )
+    node_reason = first_reason(
+        (F.col("_node_ok"), 'not eid=ID|n="TERM"|t=TYPE|w=WEIGHT'),
+        (F.col("_n_id").isNotNull(), "id overflows a bigint"),
+        (F.col("_n_type").isNotNull(), "type overflows an int"),
+        (F.col("_n_weight").isNotNull(), "weight overflows a bigint"),
+    )
+    edge_checks: list[tuple[Column, str]] = [(F.col("_n") >= 5, "fewer than five fields")]
+    edge_checks += [(F.col(f"_f{i}") != "", f"empty {n}") for i, n in enumerate(EDGE_FIELDS)]
+    edge_checks += [(F.col(f"_e_int{i}"), f"{n} is not an integer") for i, n in enumerate(EDGE_FIELDS[:4])]
+    edge_checks.append((F.col("_e_weight_ok"), "weight is not a number"))
+    edge_checks += [
+        (F.col(c).isNotNull(), f"{n} overflows a bigint")
+        for c, n in (("_e_id", "id"), ("_e_src", "source"), ("_e_dst", "destination"))
+    ]
+    edge_checks.append((F.col("_e_type").isNotNull(), "type overflows an int"))
+
+    return step4.select(
+        "kind",
+        "line_no",
+        "value",
+        F.when(is_rt, F.col("_rt_id").cast("bigint")).when(is_node, F.col("_n_id")).when(is_edge, F.col("_e_id")).alias("id"),
+        F.when(is_rt, F.col("_f1")).when(is_node, F.col("_nname")).alias("name"),
+        F.when(is_rt, F.col("_f2")).alias("extended_name"),
+        F.when(is_rt, F.col("_f3")).alias("info"),
+        F.when(is_node, F.col("_n_type")).when(is_edge, F.col("_e_type")).alias("type"),
+        F.col("_e_src").alias("source"),
+        F.col("_e_dst").alias("destination"),
+        F.when(is_node, F.col("_n_weight").cast("double")).when(is_edge, F.col("_e_weight")).alias("weight"),
+        F.when(is_rt, rt_reason)
+        .when(is_node, node_reason)
+        .when(is_edge, first_reason(*edge_checks))
+        .when(kind == UNKNOWN, F.lit("unrecognised line"))
+        .alias("reason"),
     )
 
 
 def checked_relation_types(lines: DataFrame) -> DataFrame:
     """Every `rtid=` line: line_no, value, typed fields and reason (null when good)."""
-    return _checked(lines, "rtid=", relation_type_fields(F.col("value")))
+    return (
+        checked_export(lines.filter(F.col("value").startswith("rtid=")))
+        .select("line_no", "value", F.col("id").cast("int").alias("id"), "name", "extended_name", "info", "reason")
+    )
 
 
 def checked_nodes(lines: DataFrame) -> DataFrame:
     """Every `eid=` line: line_no, value, typed fields and reason (null when good)."""
-    return _checked(lines, "eid=", node_fields(F.col("value")))
+    return checked_export(lines.filter(F.col("value").startswith("eid="))).select(
+        "line_no", "value", "id", "name", "type", "weight", "reason"
+    )
 
 
 def checked_edges(lines: DataFrame) -> DataFrame:
     """Every `rid=` line: line_no, value, typed fields and reason (null when good)."""
-    return _checked(lines, "rid=", edge_fields(F.col("value")))
+    return checked_export(lines.filter(F.col("value").startswith("rid="))).select(
+        "line_no", "value", "id", "source", "destination", "type", "weight", "reason"
+    )
 
 
 def parse_relation_types(lines: DataFrame) -> DataFrame:
@@ -154,42 +204,3 @@ def parse_nodes(lines: DataFrame) -> DataFrame:
 def parse_edges(lines: DataFrame) -> DataFrame:
     """Typed edges: line_no, id, source, destination, type, weight."""
     return checked_edges(lines).filter(F.col("reason").isNull()).select(*EDGE_COLUMNS)
-
-
-def checked_export(lines: DataFrame) -> DataFrame:
-    """One pass over export lines: kind, typed columns of that kind, and a rejection reason.
-
-    Relation types, nodes and edges come out of the same projection, so writing this
-    once yields all three tables and the quarantine from a single scan. Blank and comment
-    lines get a null reason; unknown lines are always rejected.
-    """
-    value = F.col("value")
-    rt, node, edge = relation_type_fields(value), node_fields(value), edge_fields(value)
-    kind = F.col("kind")
-    is_rt, is_node, is_edge = kind == RELATION_TYPE, kind == NODE, kind == EDGE
-
-    def pick(name: str, dtype: str) -> Column:
-        out = F.lit(None).cast(dtype)
-        for cond, fields in ((is_edge, edge), (is_node, node), (is_rt, rt)):
-            if name in fields:
-                out = F.when(cond, fields[name].cast(dtype)).otherwise(out)
-        return out.alias(name)
-
-    return lines.select("line_no", "value", line_kind(value).alias("kind")).select(
-        "kind",
-        "line_no",
-        "value",
-        pick("id", "bigint"),
-        pick("name", "string"),
-        pick("extended_name", "string"),
-        pick("info", "string"),
-        pick("type", "int"),
-        pick("source", "bigint"),
-        pick("destination", "bigint"),
-        pick("weight", "double"),
-        F.when(is_rt, rt["reason"])
-        .when(is_node, node["reason"])
-        .when(is_edge, edge["reason"])
-        .when(kind == UNKNOWN, F.lit("unrecognised line"))
-        .alias("reason"),
-    )

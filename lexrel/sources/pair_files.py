@@ -18,9 +18,11 @@ from lexrel.constants import PROFILED_RELATIONS
 from lexrel.operators.features import FEATURE_COLUMNS
 from lexrel.operators.labels import PAIR_KEY
 
-# A null is written as a single NUL character, which no term contains, so an empty
-# string and a null stay distinct through a CSV round trip.
-NULL_MARKER = "\u0000"
+# A null is written as the single character U+2400 (SYMBOL FOR NULL), so an empty string
+# and a null stay distinct through a CSV round trip. (The CSV parser reserves U+0000, and
+# an empty field cannot tell the two apart.) A field holding exactly this character reads
+# back as null.
+NULL_MARKER = "\u2400"
 # CSV options that keep text exactly: quotes doubled inside quoted fields, no trimming of
 # leading or trailing spaces, and nulls written as the marker.
 CSV_WRITE_OPTIONS = {

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexrel.constants import VECTOR_DIM
-from lexrel.functions.text import BLANK_TEXT, DECIMAL_TEXT, VECTOR_HEADER, first_reason
+from lexrel.functions.text import DECIMAL_FRAGMENT, VECTOR_HEADER, is_blank
 
 HEADER = "header"
 VECTOR = "vector"
@@ -24,7 +24,7 @@ def is_header(value: Column) -> Column:
 def vector_line_kind(value: Column) -> Column:
     """Record kind of a vector-file line: blank, comment, header or vector."""
     return (
-        F.when(value.rlike(BLANK_TEXT), F.lit("blank"))
+        F.when(is_blank(value), F.lit("blank"))
         .when(value.startswith("//"), F.lit("comment"))
         .when(is_header(value), F.lit(HEADER))
         .otherwise(F.lit(VECTOR))
@@ -36,37 +36,57 @@ def first_token(value: Column) -> Column:
     return F.substring_index(value, " ", 1)
 
 
+def vector_shape(dim: int = VECTOR_DIM) -> str:
+    """Pattern of a valid (right-trimmed) vector line: a word, then `dim` numbers."""
+    return rf"^[^ ]*+(?: {DECIMAL_FRAGMENT}){{{dim}}}\z"
+
+
 def vector_fields(value: Column, dim: int = VECTOR_DIM) -> dict[str, Column]:
     """Word, vector, number count and rejection reason of a non-header line.
 
     Trailing spaces are removed, then the line is split on single spaces; it is valid
-    with exactly `dim + 1` tokens of which all but the first are decimal numbers.
+    with exactly `dim + 1` tokens of which all but the first are decimal numbers. One
+    pattern match checks the whole line.
     """
-    tokens = F.split(F.rtrim(value), " ", -1)
-    numbers = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(1)))
-    all_decimal = F.forall(numbers, lambda t: t.rlike(DECIMAL_TEXT))
-    n_numbers = (F.size(tokens) - 1).cast("int")
+    trimmed = F.rtrim(value)
+    tokens = F.split(trimmed, " ", -1)
+    valid = trimmed.rlike(vector_shape(dim))
     return {
         "word": first_token(value),
-        "vector": F.transform(numbers, lambda t: t.try_cast("double")),
-        "numbers": n_numbers,
-        "reason": first_reason(
-            (F.size(tokens) == dim + 1, f"expected {dim} numbers"),
-            (all_decimal, "a value is not a decimal number"),
-        ),
+        "vector": F.when(valid, F.transform(F.slice(tokens, 2, dim), lambda t: t.cast("double"))),
+        "numbers": (F.size(tokens) - 1).cast("int"),
+        "reason": F.when(~valid, F.when(F.size(tokens) != dim + 1, F.lit(f"expected {dim} numbers")).otherwise(
+            F.lit("a value is not a decimal number"))),
     }
 
 
 def checked_vector_lines(lines: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
-    """Every non-header line: line_no, value, word, numbers, vector and reason (null when good)."""
-    fields = vector_fields(F.col("value"), dim)
-    return lines.filter(~is_header(F.col("value"))).select(
+    """Every non-header line: line_no, value, word, numbers, vector and reason (null when good).
+
+    Tokens and the validity check are materialised once per line before the vector is
+    built from them.
+    """
+    value = F.col("value")
+    trimmed = F.rtrim(value)
+    step = lines.filter(~is_header(value)).select(
+        "line_no",
+        "value",
+        first_token(value).alias("word"),
+        F.split(trimmed, " ", -1).alias("_tokens"),
+        trimmed.rlike(vector_shape(dim)).alias("_valid"),
+    )
+    return step.select(
         "line_no",
         "value",
-        fields["word"].alias("word"),
-        fields["numbers"].alias("numbers"),
-        F.when(fields["reason"].isNull(), fields["vector"]).alias("vector"),
-        fields["reason"].alias("reason"),
+        "word",
+        (F.size("_tokens") - 1).cast("int").alias("numbers"),
+        F.when(F.col("_valid"), F.transform(F.slice("_tokens", 2, dim), lambda t: t.cast("double"))).alias("vector"),
+        F.when(
+            ~F.col("_valid"),
+            F.when(F.size("_tokens") != dim + 1, F.lit(f"expected {dim} numbers")).otherwise(
+                F.lit("a value is not a decimal number")
+            ),
+        ).alias("reason"),
     )
 
 

@@ -35,7 +35,7 @@ def test_pair_csv_round_trip_is_exact(spark, scratch):
 
 
 def test_feature_json_round_trip_is_exact(spark, sf0001):
-    built = queries._features(spark, sf0001, "json-test")
+    built = queries.feature_records_json_round_trip(spark, sf0001)
     again = queries.build_pair_features(spark, sf0001)
     assert built.count() == again.count()
     # doubles come back bit for bit: compare against the reduced vectors written as Parquet
