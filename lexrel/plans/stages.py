@@ -71,7 +71,7 @@ def checked_export_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not stage_done(spark, out):
         rt_lines, dump = tables.export_lines(spark, tables_dir)
         checked = export.checked_export(rt_lines).withColumn("table_name", F.lit(tables.RELATION_TYPE_LINES)).unionByName(
-            export.checked_export(dump).withColumn("table_name", F.lit(tables.DUMP_LINES))
+            export.checked_export(tables.spread_small_input(dump)).withColumn("table_name", F.lit(tables.DUMP_LINES))
         )
         checked = checked.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
         checked.write.mode("overwrite").partitionBy("table_name", "kind").parquet(out)
@@ -102,7 +102,7 @@ def checked_vector_table(spark: SparkSession, tables_dir: str, dim: int = VECTOR
     paths = [_table_path(tables_dir, tables.VECTOR_LINES)]
     out = _stage_dir(spark, f"vectors{dim}", paths)
     if not stage_done(spark, out):
-        checked = checked_vector_lines(tables.vector_lines(spark, tables_dir), dim)
+        checked = checked_vector_lines(tables.spread_small_input(tables.vector_lines(spark, tables_dir)), dim)
         checked = checked.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).withColumn(
             "status", F.when(F.col("reason").isNull(), F.lit(VALID)).otherwise(F.lit(REJECTED))
         )

@@ -54,20 +54,20 @@ EDGE_FIELDS = ["id", "source", "destination", "type", "weight"]
 
 def line_kind(value: Column) -> Column:
     """Record kind of an export line: blank, comment, relation_type, node, edge or unknown."""
+    # Most frequent kinds first; a blank line never starts with a record prefix.
     return (
-        F.when(is_blank(value), F.lit(BLANK))
-        .when(value.startswith("//"), F.lit(COMMENT))
-        .when(value.startswith("rtid="), F.lit(RELATION_TYPE))
+        F.when(value.startswith("rid="), F.lit(EDGE))
         .when(value.startswith("eid="), F.lit(NODE))
-        .when(value.startswith("rid="), F.lit(EDGE))
+        .when(value.startswith("rtid="), F.lit(RELATION_TYPE))
+        .when(value.startswith("//"), F.lit(COMMENT))
+        .when(is_blank(value), F.lit(BLANK))
         .otherwise(F.lit(UNKNOWN))
     )
 
 
-def _typed(text: str, dtype: str) -> Column:
-    """`text` column cast to `dtype` when it is integer (or, for double, decimal) text."""
-    ok = is_decimal_text(F.col(text)) if dtype == "double" else is_integer_text(F.col(text))
-    return F.when(ok, F.col(text).try_cast(dtype))
+def _typed(text: str, ok: str, dtype: str) -> Column:
+    """`text` column cast to `dtype` where the `ok` column says its text is a number."""
+    return F.when(F.col(ok), F.col(text).try_cast(dtype))
 
 
 def checked_export(lines: DataFrame) -> DataFrame:
@@ -107,6 +107,13 @@ def checked_export(lines: DataFrame) -> DataFrame:
         *[F.btrim(drop_leading_quote(F.col(f"_q{i}")), F.lit(WHITESPACE)).alias(f"_f{i}") for i in range(5)],
         *[F.get("_groups", i).alias(c) for i, c in enumerate(("_nid", "_ntype", "_nweight", "_nname"))],
     )
+    # Number tests, once per field; casts below only run on text that passed them.
+    step = step.select(
+        "*",
+        *[F.when(split_kind, is_integer_text(F.col(f"_f{i}"))).alias(f"_int{i}") for i in range(4)],
+        F.when(is_edge, is_decimal_text(F.col("_f4"))).alias("_e_weight_ok"),
+        *[is_integer_text(F.col(c)).alias(f"{c}_ok") for c in ("_nid", "_ntype", "_nweight")],
+    )
     step4 = step.select(
         "kind",
         "line_no",
@@ -114,23 +121,23 @@ def checked_export(lines: DataFrame) -> DataFrame:
         "_n",
         "_node_ok",
         *[F.col(f"_f{i}") for i in range(5)],
-        F.when(is_rt, _typed("_f0", "int")).alias("_rt_id"),
-        F.when(is_edge, _typed("_f0", "bigint")).alias("_e_id"),
-        F.when(is_edge, _typed("_f1", "bigint")).alias("_e_src"),
-        F.when(is_edge, _typed("_f2", "bigint")).alias("_e_dst"),
-        F.when(is_edge, _typed("_f3", "int")).alias("_e_type"),
-        F.when(is_edge, _typed("_f4", "double")).alias("_e_weight"),
-        F.when(is_edge, is_decimal_text(F.col("_f4"))).alias("_e_weight_ok"),
-        *[F.when(is_edge, is_integer_text(F.col(f"_f{i}"))).alias(f"_e_int{i}") for i in range(4)],
-        _typed("_nid", "bigint").alias("_n_id"),
-        _typed("_ntype", "int").alias("_n_type"),
-        _typed("_nweight", "bigint").alias("_n_weight"),
+        *[F.col(f"_int{i}") for i in range(4)],
+        "_e_weight_ok",
+        F.when(is_rt, _typed("_f0", "_int0", "int")).alias("_rt_id"),
+        F.when(is_edge, _typed("_f0", "_int0", "bigint")).alias("_e_id"),
+        F.when(is_edge, _typed("_f1", "_int1", "bigint")).alias("_e_src"),
+        F.when(is_edge, _typed("_f2", "_int2", "bigint")).alias("_e_dst"),
+        F.when(is_edge, _typed("_f3", "_int3", "int")).alias("_e_type"),
+        F.when(is_edge, _typed("_f4", "_e_weight_ok", "double")).alias("_e_weight"),
+        _typed("_nid", "_nid_ok", "bigint").alias("_n_id"),
+        _typed("_ntype", "_ntype_ok", "int").alias("_n_type"),
+        _typed("_nweight", "_nweight_ok", "bigint").alias("_n_weight"),
         "_nname",
     )
     rt_reason = first_reason(
         (F.col("_n") >= 4, "fewer than four fields"),
         (F.col("_f0") != "", "empty id"),
-        (is_integer_text(F.col("_f0")), "id is not an integer"),
+        (F.col("_int0"), "id is not an integer"),
         (F.col("_rt_id").isNotNull(), "id overflows an int"),
     )
     node_reason = first_reason(
@@ -141,7 +148,7 @@ def checked_export(lines: DataFrame) -> DataFrame:
     )
     edge_checks: list[tuple[Column, str]] = [(F.col("_n") >= 5, "fewer than five fields")]
     edge_checks += [(F.col(f"_f{i}") != "", f"empty {n}") for i, n in enumerate(EDGE_FIELDS)]
-    edge_checks += [(F.col(f"_e_int{i}"), f"{n} is not an integer") for i, n in enumerate(EDGE_FIELDS[:4])]
+    edge_checks += [(F.col(f"_int{i}"), f"{n} is not an integer") for i, n in enumerate(EDGE_FIELDS[:4])]
     edge_checks.append((F.col("_e_weight_ok"), "weight is not a number"))
     edge_checks += [
         (F.col(c).isNotNull(), f"{n} overflows a bigint")
