@@ -89,3 +89,24 @@ def first_reason(*checks: tuple[Column, str]) -> Column:
         bad = ~F.coalesce(ok, F.lit(False))
         out = F.when(bad, F.lit(message)) if out is None else F.when(bad, F.lit(message)).otherwise(out)
     return out
+
+
+def apply_on_error(checked, on_error: str, reason: str = "reason"):
+    """Keep the good rows of a checked table; with on_error='fail', stop at the first bad one.
+
+    The failure is a filter condition (not an unused column), so the optimiser cannot
+    prune it: any bad line raises an error quoting its line number and reason.
+    """
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    bad = F.col(reason).isNotNull()
+    # spark_partition_id() is non-deterministic, so the optimiser keeps the filter above
+    # this projection instead of inlining every parse step into the filter condition,
+    # which would repeat shared sub-expressions and make planning slow.
+    barrier = checked.select("*", F.spark_partition_id().alias("_task"))
+    if on_error == "fail":
+        message = F.concat(F.lit("malformed line "), F.col("line_no").cast("string"), F.lit(": "), F.col(reason))
+        keep = F.when(bad, F.raise_error(message)).otherwise(F.col("_task") >= 0)
+    else:
+        keep = ~bad & (F.col("_task") >= 0)
+    return barrier.filter(keep).drop("_task")

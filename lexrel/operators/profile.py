@@ -81,25 +81,33 @@ def profile_pair_labels(pairs: DataFrame, relations: Sequence[str] = PROFILED_RE
 def label_cooccurrence(pairs: DataFrame, relations: Sequence[str] = PROFILED_RELATIONS) -> DataFrame:
     """Rows positive for both relations, for every unordered pair of relations incl. the diagonal.
 
-    One global aggregation computes all counts at once; the single result row is then
-    unpivoted into one row per relation pair.
+    Each row emits the pairs among its own positive labels (a handful, never more than
+    the number of relation pairs), which are counted with map-side partial aggregation;
+    relation pairs that never co-occur get 0 from the fixed list of all pairs.
     """
     ordered = sorted(relations)
-    pairs_of = list(combinations_with_replacement(ordered, 2))
-    positive = {r: F.col(r) > 0 for r in ordered}
-    counts = [
-        F.count_if(positive[a] & positive[b]).alias(f"c{i}") for i, (a, b) in enumerate(pairs_of)
-    ]
-    wide = pairs.agg(*counts)
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(a).alias("relation_a"), F.lit(b).alias("relation_b"), F.col(f"c{i}").alias("rows"))
-                for i, (a, b) in enumerate(pairs_of)
-            ]
+    names = F.array(*[F.lit(r) for r in ordered])
+    flags = F.array(*[F.coalesce(F.col(r) > 0, F.lit(False)) for r in ordered])
+    positives = F.filter(names, lambda name, i: F.element_at(flags, i + 1))
+    both = F.flatten(
+        F.transform(
+            positives,
+            lambda a: F.transform(
+                F.filter(positives, lambda b: b >= a), lambda b: F.struct(a.alias("relation_a"), b.alias("relation_b"))
+            ),
         )
     )
-    return wide.select(stacked.alias("p")).select("p.relation_a", "p.relation_b", "p.rows")
+    counted = (
+        pairs.select(F.explode(both).alias("p"))
+        .groupBy(F.col("p.relation_a").alias("relation_a"), F.col("p.relation_b").alias("relation_b"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    every = pairs.sparkSession.createDataFrame(
+        list(combinations_with_replacement(ordered, 2)), "relation_a string, relation_b string"
+    )
+    return every.join(counted, ["relation_a", "relation_b"], "left").select(
+        "relation_a", "relation_b", F.coalesce(F.col("rows"), F.lit(0).cast("bigint")).alias("rows")
+    )
 
 
 def multi_label_cardinality(pairs: DataFrame, relations: Sequence[str] = PROFILED_RELATIONS) -> DataFrame:

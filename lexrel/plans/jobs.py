@@ -36,7 +36,7 @@ from lexrel.operators.graph import (
     pair_relation_matrix,
 )
 from lexrel.operators.labels import assign_hash_split, split_random
-from lexrel.sources.export import parse_edges, parse_nodes, parse_relation_types
+from lexrel.sources.export import EDGE, EDGE_COLUMNS, NODE, NODE_COLUMNS, RELATION_TYPE, checked_export
 from lexrel.sources.pair_files import (
     read_features_json,
     read_pairs_csv,
@@ -45,12 +45,8 @@ from lexrel.sources.pair_files import (
     write_pairs_csv,
     write_predictions_csv,
 )
-from lexrel.sources.word_vectors import (
-    first_vector_per_word,
-    parse_vocabulary,
-    parse_word_vectors,
-    quarantine_vector_lines,
-)
+from lexrel.sources.tables import DUMP_LINES, RELATION_TYPE_LINES, spread_small_input
+from lexrel.sources.word_vectors import checked_vector_lines, first_vector_per_word
 
 # Declared relation names of the 17 profiled label columns, in column order.
 PROFILED_NAMES: list[str] = [
@@ -67,25 +63,71 @@ def stage_done(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def write_checked_export(relation_type_lines: DataFrame, dump_lines: DataFrame, out: str) -> DataFrame:
+    """Parse both export tables in one pass each and write every line, classified, to `out`.
+
+    Columns: table_name, kind, line_no, typed fields, reason, and value (kept only for
+    rejected lines); partitioned by table_name and kind. Skipped when `out` is complete.
+    Filtering and joining the typed columns of this written table keeps later plans
+    small: filters on the parsed columns are not pushed back into the parse expressions.
+    """
+    spark = dump_lines.sparkSession
+    if not stage_done(spark, out):
+        checked = checked_export(relation_type_lines).withColumn("table_name", F.lit(RELATION_TYPE_LINES)).unionByName(
+            checked_export(spread_small_input(dump_lines)).withColumn("table_name", F.lit(DUMP_LINES))
+        )
+        checked = checked.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+        checked.write.mode("overwrite").partitionBy("table_name", "kind").parquet(out)
+    return spark.read.parquet(out)
+
+
+def graph_tables_from(checked: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(relation types, nodes, edges) from a written checked export table."""
+
+    def good(table_name: str, kind: str) -> DataFrame:
+        return checked.filter((F.col("table_name") == table_name) & (F.col("kind") == kind) & F.col("reason").isNull())
+
+    rt = good(RELATION_TYPE_LINES, RELATION_TYPE).select(
+        "line_no", F.col("id").cast("int").alias("id"), "name", "extended_name", "info"
+    )
+    nodes = good(DUMP_LINES, NODE).select(*NODE_COLUMNS)
+    edges = good(DUMP_LINES, EDGE).select(*EDGE_COLUMNS)
+    return rt, nodes, edges
+
+
+def write_checked_vectors(vector_lines: DataFrame, out: str, dim: int = VECTOR_DIM) -> DataFrame:
+    """Parse every non-header vector line once and write it to `out`, partitioned by validity.
+
+    Returns the table with line_no, word, numbers, vector, reason, value (rejected lines
+    only) and a boolean `valid`. Skipped when `out` is complete.
+    """
+    spark = vector_lines.sparkSession
+    if not stage_done(spark, out):
+        checked = checked_vector_lines(spread_small_input(vector_lines), dim)
+        checked = checked.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).withColumn(
+            "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
+        )
+        checked.write.mode("overwrite").partitionBy("status").parquet(out)
+    return spark.read.parquet(out).withColumn("valid", F.col("status") == "valid").drop("status")
+
+
 def build_named_edges(
     relation_type_lines: DataFrame,
     dump_lines: DataFrame,
     vector_lines: DataFrame,
+    work_dir: str,
     cut: float | None = EDGE_WEIGHT_CUT,
     use_vocabulary: bool = True,
     min_node_weight: float | None = None,
 ) -> DataFrame:
-    """Named edges straight from the raw line tables."""
+    """Named edges from the raw line tables, parsing through written tables under `work_dir`."""
     spark = dump_lines.sparkSession
-    vocabulary = parse_vocabulary(vector_lines) if use_vocabulary else None
+    rt, nodes, edges = graph_tables_from(write_checked_export(relation_type_lines, dump_lines, f"{work_dir}/export"))
+    vocabulary = None
+    if use_vocabulary:
+        vocabulary = write_checked_vectors(vector_lines, f"{work_dir}/vector_lines").select("line_no", "word")
     return named_edges(
-        parse_relation_types(relation_type_lines),
-        parse_nodes(dump_lines),
-        parse_edges(dump_lines),
-        vocabulary,
-        node_type_dimension(spark),
-        cut=cut,
-        min_node_weight=min_node_weight,
+        rt, nodes, edges, vocabulary, node_type_dimension(spark), cut=cut, min_node_weight=min_node_weight
     )
 
 
@@ -93,6 +135,7 @@ def build_pair_dataset(
     relation_type_lines: DataFrame,
     dump_lines: DataFrame,
     vector_lines: DataFrame,
+    work_dir: str,
     cut: float = EDGE_WEIGHT_CUT,
     relations: Sequence[str] = PROFILED_NAMES,
     grain: str = "pair",
@@ -107,7 +150,7 @@ def build_pair_dataset(
     `method='hash'` splits by a seeded hash of the pair (a pair never straddles the
     split); `'random'` assigns rows independently at random.
     """
-    named = build_named_edges(relation_type_lines, dump_lines, vector_lines, cut, True, min_node_weight)
+    named = build_named_edges(relation_type_lines, dump_lines, vector_lines, work_dir, cut, True, min_node_weight)
     return pairs_from_named(named, relations, grain, method, seed, train_percent)
 
 
@@ -128,13 +171,10 @@ def pairs_from_named(
 
 
 def parse_vectors_stage(vector_lines: DataFrame, work_dir: str, dim: int = VECTOR_DIM) -> DataFrame:
-    """Write valid vector lines (and a quarantine of the others) once; return the valid table."""
-    spark = vector_lines.sparkSession
-    valid_path = f"{work_dir}/vectors"
-    if not stage_done(spark, valid_path):
-        parse_word_vectors(vector_lines, dim).write.mode("overwrite").parquet(valid_path)
-        quarantine_vector_lines(vector_lines, dim).write.mode("overwrite").parquet(f"{work_dir}/vector_quarantine")
-    return spark.read.parquet(valid_path)
+    """Valid vector lines (line_no, word, vector) from the parsed vector table under `work_dir`;
+    rejected lines stay in that table as its quarantine."""
+    checked = write_checked_vectors(vector_lines, f"{work_dir}/vector_lines", dim)
+    return checked.filter(F.col("valid")).select("line_no", "word", "vector")
 
 
 def reduced_word_vectors(valid: DataFrame, work_dir: str, k: int = PCA_COMPONENTS) -> tuple[PCAModel, DataFrame]:
@@ -211,7 +251,7 @@ def dump_to_predictions(
     spark = dump_lines.sparkSession
     dataset_dir = f"{run_dir}/dataset"
     if not stage_done(spark, dataset_dir):
-        dataset = build_pair_dataset(relation_type_lines, dump_lines, vector_lines)
+        dataset = build_pair_dataset(relation_type_lines, dump_lines, vector_lines, run_dir)
         write_pairs_csv(dataset, dataset_dir, mode="overwrite")
     pairs = read_pairs_csv(spark, dataset_dir)
     features = build_features(pairs, parse_vectors_stage(vector_lines, run_dir), run_dir)

@@ -24,14 +24,10 @@ from typing import Any
 
 from lexrel.constants import LEARNER_TAGS, MODELLED_RELATIONS, VECTOR_DIM
 from lexrel.plans import jobs
-from lexrel.plans.jobs import stage_done
 from lexrel.session import work_root
-from lexrel.sources import export, tables
-from lexrel.sources.word_vectors import checked_vector_lines
+from lexrel.sources import tables
 
 
-VALID = "valid"
-REJECTED = "rejected"
 # Layout version of the stage tables; part of every stage folder name, so a changed
 # layout never reads a folder written by an older one.
 STAGE_LAYOUT = "2"
@@ -67,32 +63,13 @@ def checked_export_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected lines). Partitioned by table_name and kind.
     """
     paths = [_table_path(tables_dir, tables.RELATION_TYPE_LINES), _table_path(tables_dir, tables.DUMP_LINES)]
-    out = _stage_dir(spark, "export", paths)
-    if not stage_done(spark, out):
-        rt_lines, dump = tables.export_lines(spark, tables_dir)
-        checked = export.checked_export(rt_lines).withColumn("table_name", F.lit(tables.RELATION_TYPE_LINES)).unionByName(
-            export.checked_export(tables.spread_small_input(dump)).withColumn("table_name", F.lit(tables.DUMP_LINES))
-        )
-        checked = checked.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-        checked.write.mode("overwrite").partitionBy("table_name", "kind").parquet(out)
-    return spark.read.parquet(out)
-
-
-def _good(checked: DataFrame, table_name: str, kind: str) -> DataFrame:
-    return checked.filter(
-        (F.col("table_name") == table_name) & (F.col("kind") == kind) & F.col("reason").isNull()
-    )
+    rt_lines, dump = tables.export_lines(spark, tables_dir)
+    return jobs.write_checked_export(rt_lines, dump, _stage_dir(spark, "export", paths))
 
 
 def graph_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(relation types, nodes, edges) as the export parsers define them, read from the stage."""
-    checked = checked_export_table(spark, tables_dir)
-    rt = _good(checked, tables.RELATION_TYPE_LINES, export.RELATION_TYPE).select(
-        "line_no", F.col("id").cast("int").alias("id"), "name", "extended_name", "info"
-    )
-    nodes = _good(checked, tables.DUMP_LINES, export.NODE).select(*export.NODE_COLUMNS)
-    edges = _good(checked, tables.DUMP_LINES, export.EDGE).select(*export.EDGE_COLUMNS)
-    return rt, nodes, edges
+    return jobs.graph_tables_from(checked_export_table(spark, tables_dir))
 
 
 def checked_vector_table(spark: SparkSession, tables_dir: str, dim: int = VECTOR_DIM) -> DataFrame:
@@ -101,14 +78,7 @@ def checked_vector_table(spark: SparkSession, tables_dir: str, dim: int = VECTOR
     validity, so reading valid vectors skips the rejected files."""
     paths = [_table_path(tables_dir, tables.VECTOR_LINES)]
     out = _stage_dir(spark, f"vectors{dim}", paths)
-    if not stage_done(spark, out):
-        checked = checked_vector_lines(tables.spread_small_input(tables.vector_lines(spark, tables_dir)), dim)
-        checked = checked.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).withColumn(
-            "status", F.when(F.col("reason").isNull(), F.lit(VALID)).otherwise(F.lit(REJECTED))
-        )
-        checked.write.mode("overwrite").partitionBy("status").parquet(out)
-    table = spark.read.parquet(out)
-    return table.withColumn("valid", F.col("status") == VALID).drop("status")
+    return jobs.write_checked_vectors(tables.vector_lines(spark, tables_dir), out, dim)
 
 
 def vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:

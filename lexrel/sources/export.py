@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lexrel.functions.text import (
     WHITESPACE,
+    apply_on_error,
     drop_leading_quote,
     drop_trailing_quote,
     first_reason,
@@ -198,16 +199,19 @@ def checked_edges(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_relation_types(lines: DataFrame) -> DataFrame:
-    """Typed relation types: line_no, id, name, extended_name, info."""
-    return checked_relation_types(lines).filter(F.col("reason").isNull()).select(*RELATION_TYPE_COLUMNS)
+def parse_relation_types(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Typed relation types: line_no, id, name, extended_name, info.
+
+    on_error='drop' skips malformed lines (see the quarantine); 'fail' raises on the first.
+    """
+    return apply_on_error(checked_relation_types(lines), on_error).select(*RELATION_TYPE_COLUMNS)
 
 
-def parse_nodes(lines: DataFrame) -> DataFrame:
+def parse_nodes(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """Typed nodes: line_no, id, name, type, weight. Comments are never nodes."""
-    return checked_nodes(lines).filter(F.col("reason").isNull()).select(*NODE_COLUMNS)
+    return apply_on_error(checked_nodes(lines), on_error).select(*NODE_COLUMNS)
 
 
-def parse_edges(lines: DataFrame) -> DataFrame:
+def parse_edges(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """Typed edges: line_no, id, source, destination, type, weight."""
-    return checked_edges(lines).filter(F.col("reason").isNull()).select(*EDGE_COLUMNS)
+    return apply_on_error(checked_edges(lines), on_error).select(*EDGE_COLUMNS)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexrel.constants import VECTOR_DIM
-from lexrel.functions.text import DECIMAL_FRAGMENT, VECTOR_HEADER, is_blank
+from lexrel.functions.text import DECIMAL_FRAGMENT, VECTOR_HEADER, apply_on_error, is_blank
 
 HEADER = "header"
 VECTOR = "vector"
@@ -95,13 +95,12 @@ def parse_vocabulary(lines: DataFrame) -> DataFrame:
     return lines.filter(~is_header(F.col("value"))).select("line_no", first_token(F.col("value")).alias("word"))
 
 
-def parse_word_vectors(lines: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
-    """Valid vector lines as line_no, word, vector array<double>."""
-    return (
-        checked_vector_lines(lines, dim)
-        .filter(F.col("reason").isNull())
-        .select("line_no", "word", "vector")
-    )
+def parse_word_vectors(lines: DataFrame, dim: int = VECTOR_DIM, on_error: str = "drop") -> DataFrame:
+    """Valid vector lines as line_no, word, vector array<double>.
+
+    on_error='drop' skips malformed lines (see the quarantine); 'fail' raises on the first.
+    """
+    return apply_on_error(checked_vector_lines(lines, dim), on_error).select("line_no", "word", "vector")
 
 
 def quarantine_vector_lines(lines: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:

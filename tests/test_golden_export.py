@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,7 +58,10 @@ MALFORMED = ["rid=13|n1=1", "rid=14|n1=x|n2=2|t=6|w=1", 'eid=9|n=""|t=1|w=1', "r
 
 
 def lines(spark, values):
-    return spark.createDataFrame(list(enumerate(values, start=1)), "line_no bigint, value string")
+    """A line table stored as Parquet, read back like a real input table."""
+    path = f"{tempfile.mkdtemp(prefix='lexrel-lines-')}/lines"
+    spark.createDataFrame(list(enumerate(values, start=1)), "line_no bigint, value string").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 @pytest.fixture()
@@ -96,16 +101,17 @@ def test_vector_parsing(spark, tables):
     assert [r.line_no for r in word_vectors.quarantine_vector_lines(short, dim=3).collect()] == [1, 3]
 
 
-def test_surviving_edges_and_pair_matrix(spark, tables):
+def parsed(tables, scratch):
+    """Relation types, nodes, edges and vocabulary, parsed through written tables."""
     rt_lines, dump, vec = tables
-    vocab = word_vectors.parse_vocabulary(vec)
-    named = graph.named_edges(
-        export.parse_relation_types(rt_lines),
-        export.parse_nodes(dump),
-        export.parse_edges(dump),
-        vocab,
-        graph.node_type_dimension(spark),
-    )
+    rt, nodes, edges = jobs.graph_tables_from(jobs.write_checked_export(rt_lines, dump, f"{scratch}/export"))
+    vocab = jobs.write_checked_vectors(vec, f"{scratch}/vectors", dim=3).select("line_no", "word")
+    return rt, nodes, edges, vocab
+
+
+def test_surviving_edges_and_pair_matrix(spark, tables, scratch):
+    rt, nodes, edges, vocab = parsed(tables, scratch)
+    named = graph.named_edges(rt, nodes, edges, vocab, graph.node_type_dimension(spark))
     assert sorted(r.id for r in named.collect()) == [1, 2, 3, 4, 11]
     matrix = graph.pair_relation_matrix(named, ["r_has_part", "r_isa", "r_lieu"])
     got = {(r.source_name, r.destination_name): (r.r_has_part, r.r_isa, r.r_lieu) for r in matrix.collect()}
@@ -116,20 +122,13 @@ def test_surviving_edges_and_pair_matrix(spark, tables):
         ("chat", "queue"): (1, 0, 0),
     }
     assert graph.expand_to_edges(named, matrix).count() == 5
-    strong = graph.named_edges(
-        export.parse_relation_types(rt_lines),
-        export.parse_nodes(dump),
-        export.parse_edges(dump),
-        vocab,
-        graph.node_type_dimension(spark),
-        cut=50,
-    )
+    strong = graph.named_edges(rt, nodes, edges, vocab, graph.node_type_dimension(spark), cut=50)
     assert {(r.source_name, r.destination_name) for r in strong.collect()} == {("animal", "queue"), ("chat", "animal")}
 
 
-def test_label_by_weight_keeps_weak_edges_as_zero(spark, tables):
-    rt_lines, dump, vec = tables
-    named = jobs.build_named_edges(rt_lines, dump, vec, cut=None)
+def test_label_by_weight_keeps_weak_edges_as_zero(spark, tables, scratch):
+    rt, nodes, edges, vocab = parsed(tables, scratch)
+    named = graph.named_edges(rt, nodes, edges, vocab, graph.node_type_dimension(spark), cut=None)
     labels = graph.label_by_weight(named, ["r_has_part", "r_isa", "r_lieu"], above=50)
     got = {(r.source_name, r.destination_name): (r.r_has_part, r.r_isa, r.r_lieu) for r in labels.collect()}
     # chat->queue has only a weight-25 part edge; chat->maison a 50 (not above) and a 24 edge.
@@ -137,3 +136,27 @@ def test_label_by_weight_keeps_weak_edges_as_zero(spark, tables):
     assert got[("chat", "maison")] == (0, 0, 0)
     assert got[("animal", "queue")] == (1, 0, 0)
     assert got[("chat", "animal")] == (0, 1, 0)
+
+
+def test_parsed_tables_equal_direct_parsers(spark, tables, scratch):
+    rt_lines, dump, _ = tables
+    rt, nodes, edges, _ = parsed(tables, scratch)
+    assert sorted(map(tuple, rt.collect())) == sorted(map(tuple, export.parse_relation_types(rt_lines).collect()))
+    assert sorted(map(tuple, nodes.collect())) == sorted(map(tuple, export.parse_nodes(dump).collect()))
+    assert sorted(map(tuple, edges.collect())) == sorted(map(tuple, export.parse_edges(dump).collect()))
+
+
+@pytest.mark.parametrize("line", MALFORMED)
+def test_fail_mode_raises_on_each_malformed_line(spark, line):
+    one = lines(spark, [line])
+    parser = export.parse_edges if line.startswith("rid=") else export.parse_nodes
+    assert parser(one, on_error="drop").count() == 0
+    with pytest.raises(Exception, match="malformed line"):
+        parser(one, on_error="fail").collect()
+
+
+def test_fail_mode_raises_on_short_vector_line(spark):
+    short = lines(spark, ["mot 1.0 2.0"])
+    assert word_vectors.parse_word_vectors(short, dim=3).count() == 0
+    with pytest.raises(Exception, match="malformed line"):
+        word_vectors.parse_word_vectors(short, dim=3, on_error="fail").collect()
