@@ -257,3 +257,60 @@ def majority_baseline(frame: DataFrame, relations: Sequence[str] = MODELLED_RELA
         "test_rows",
         F.try_divide(correct.cast("double"), F.col("test_rows")).alias("accuracy"),
     )
+
+
+def positive_rates(frame: DataFrame, relations: Sequence[str] = MODELLED_RELATIONS) -> DataFrame:
+    """Per relation: positive share of the train rows and of the test rows with a known label.
+
+    One aggregate over the model frame; the result has one row per relation.
+    """
+    is_train, is_test = F.col("split") == "train", F.col("split") == "test"
+    aggs = []
+    for i, r in enumerate(relations):
+        y = F.col(label_column(r))
+        aggs += [
+            F.count_if(is_train & (y == 1)).alias(f"trp{i}"),
+            F.count_if(is_train & y.isNotNull()).alias(f"trn{i}"),
+            F.count_if(is_test & (y == 1)).alias(f"tep{i}"),
+            F.count_if(is_test & y.isNotNull()).alias(f"ten{i}"),
+        ]
+    wide = frame.agg(*aggs)
+    rows = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(r).alias("relation"),
+                    F.try_divide(F.col(f"trp{i}").cast("double"), F.col(f"trn{i}")).alias("train_positive_rate"),
+                    F.try_divide(F.col(f"tep{i}").cast("double"), F.col(f"ten{i}")).alias("test_positive_rate"),
+                )
+                for i, r in enumerate(relations)
+            ]
+        )
+    )
+    return wide.select(rows.alias("p")).select("p.relation", "p.train_positive_rate", "p.test_positive_rate")
+
+
+def learning_report(
+    predictions: DataFrame,
+    frame: DataFrame,
+    relations: Sequence[str] = MODELLED_RELATIONS,
+    learners: Sequence[str] = LEARNER_TAGS,
+) -> DataFrame:
+    """Test precision, recall, F1 and accuracy per relation and learner, beside the train
+    and test positive rates of the relation, so a reader can tell a learner that separates
+    the classes from one that only echoes the class balance.
+
+    Both sides are aggregates with one row per (relation, learner) or per relation, so
+    their join is bounded by the number of models.
+    """
+    metrics = evaluation_metrics(predictions, relations, learners)
+    return metrics.join(positive_rates(frame, relations), "relation").select(
+        "relation",
+        "learner",
+        "precision",
+        "recall",
+        "f1",
+        "accuracy",
+        "train_positive_rate",
+        "test_positive_rate",
+    )

@@ -154,3 +154,73 @@ def duplicate_pair_rows(pairs: DataFrame) -> DataFrame:
         )
         .filter(F.col("rows") >= 2)
     )
+
+
+def published_vs_built_pairs(
+    built: DataFrame, published: DataFrame, relations: Sequence[str] = PROFILED_RELATIONS
+) -> DataFrame:
+    """Per relation: how a pair set built from the export lines up with a published one.
+
+    Each side is first reduced to one row per ordered pair (a label is positive when any
+    of the pair's rows counts an edge; nulls are ignored unless every row is null), so
+    repeated rows and pairs that sit in both splits count once. The two per-pair tables
+    are hash-partitioned on the pair key by their own aggregation and joined full outer
+    on it without a further exchange; the comparison is unpivoted inside that stage and
+    aggregated with map-side partial aggregation.
+
+    Columns: relation, pairs_both, pairs_built_only, pairs_published_only,
+    built_positive, published_positive (positive pairs on each side), both_positive,
+    both_negative, built_positive_published_negative, built_negative_published_positive,
+    unknown (shared pairs with a null label on either side) and agreement (share of
+    shared pairs with known labels on both sides whose labels are equal).
+    """
+
+    def per_pair(df: DataFrame, tag: str) -> DataFrame:
+        return df.groupBy(*PAIR_KEY).agg(
+            F.count(F.lit(1)).alias(f"{tag}_rows"),
+            *[F.max(clamp_label(F.col(r))).alias(f"{tag}_{r}") for r in relations],
+        )
+
+    joined = per_pair(built, "b").join(per_pair(published, "p"), PAIR_KEY, "full_outer")
+    labels = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(r).alias("relation"),
+                    F.col(f"b_{r}").alias("built"),
+                    F.col(f"p_{r}").alias("published"),
+                )
+                for r in relations
+            ]
+        )
+    )
+    long = joined.select(
+        F.col("b_rows").isNotNull().alias("in_built"),
+        F.col("p_rows").isNotNull().alias("in_published"),
+        labels.alias("l"),
+    ).select("in_built", "in_published", "l.*")
+    in_b, in_p = F.col("in_built"), F.col("in_published")
+    b, p = F.col("built"), F.col("published")
+    both = in_b & in_p
+    return (
+        long.groupBy("relation")
+        .agg(
+            F.count_if(both).alias("pairs_both"),
+            F.count_if(in_b & ~in_p).alias("pairs_built_only"),
+            F.count_if(~in_b & in_p).alias("pairs_published_only"),
+            F.count_if(in_b & (b == 1)).alias("built_positive"),
+            F.count_if(in_p & (p == 1)).alias("published_positive"),
+            F.count_if(both & (b == 1) & (p == 1)).alias("both_positive"),
+            F.count_if(both & (b == 0) & (p == 0)).alias("both_negative"),
+            F.count_if(both & (b == 1) & (p == 0)).alias("built_positive_published_negative"),
+            F.count_if(both & (b == 0) & (p == 1)).alias("built_negative_published_positive"),
+            F.count_if(both & (b.isNull() | p.isNull())).alias("unknown"),
+        )
+        .withColumn(
+            "agreement",
+            F.try_divide(
+                (F.col("both_positive") + F.col("both_negative")).cast("double"),
+                F.col("pairs_both") - F.col("unknown"),
+            ),
+        )
+    )

@@ -444,6 +444,12 @@ def duplicate_pair_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.duplicate_pair_rows(_pairs(spark, tables_dir))
 
 
+def published_vs_built_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs built from the export against the published pair set: pairs on each side and in
+    both, and per-relation label agreement on shared pairs."""
+    return profile.published_vs_built_pairs(build_pair_dataset(spark, tables_dir), _pairs(spark, tables_dir))
+
+
 def pair_dataset_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the published pairs as header CSV per split and read them back."""
     out = new_output_dir(spark, "pairs-csv")
@@ -572,6 +578,15 @@ def relation_evaluation_metrics(spark: SparkSession, tables_dir: str) -> DataFra
     return classify.evaluation_metrics(train_predict_relations(spark, tables_dir))
 
 
+def relation_learning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test precision, recall, F1 and accuracy per relation and learner, with the relation's
+    train and test positive rates."""
+    feats = _features(spark, tables_dir)
+    return classify.learning_report(
+        train_predict_relations(spark, tables_dir), classify.model_frame(feats, MODELLED_RELATIONS)
+    )
+
+
 def relation_majority_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train majority class per modelled relation and its test accuracy."""
     feats = _features(spark, tables_dir)
