@@ -36,6 +36,7 @@ from lexrel.operators.graph import (
     pair_relation_matrix,
 )
 from lexrel.operators.labels import assign_hash_split, split_random
+from lexrel.session import codegen_conf, scoped_conf
 from lexrel.sources.export import EDGE, EDGE_COLUMNS, NODE, NODE_COLUMNS, RELATION_TYPE, checked_export
 from lexrel.sources.pair_files import (
     read_features_json,
@@ -77,7 +78,9 @@ def write_checked_export(relation_type_lines: DataFrame, dump_lines: DataFrame,
             checked_export(spread_small_input(dump_lines)).withColumn("table_name", F.lit(DUMP_LINES))
         )
         checked = checked.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-        checked.write.mode("overwrite").partitionBy("table_name", "kind").parquet(out)
+        # The parser's fused code is too large for the JIT; see lexrel.session.
+        with scoped_conf(spark, codegen_conf(spark)):
+            checked.write.mode("overwrite").partitionBy("table_name", "kind").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,17 +30,60 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
-def apply_recommended_conf(spark: SparkSession) -> SparkSession:
-    """Set the runtime SQL options the jobs assume; returns the session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-    return spark
+# HotSpot leaves a method of more than 8000 bytes of bytecode interpreted unless the JVM
+# runs with this flag. The fused (whole-stage) code of the export parser is larger than
+# that, so without the flag it runs several times slower than it could.
+HUGE_METHOD_FLAG = "-XX:-DontCompileHugeMethods"
+# Largest generated method Spark fuses into one stage when huge methods stay
+# interpreted: HotSpot's own limit, so a larger stage runs unfused but compiled.
+JIT_METHOD_LIMIT = "8000"
+HUGE_METHOD_LIMIT_CONF = "spark.sql.codegen.hugeMethodLimit"
 
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def compiles_huge_methods(spark: SparkSession) -> bool:
+    """True when the JVMs that run tasks were started with `HUGE_METHOD_FLAG`."""
+    key = "spark.driver.extraJavaOptions" if _is_local(spark) else "spark.executor.extraJavaOptions"
+    return HUGE_METHOD_FLAG in (spark.sparkContext.getConf().get(key, "") or "")
+
+
+def codegen_conf(spark: SparkSession) -> dict[str, str]:
+    """Code-generation settings for stages with large generated methods.
+
+    Empty when the task JVMs compile huge methods or the session already caps fused
+    methods itself; otherwise caps them at HotSpot's limit.
+    """
+    if compiles_huge_methods(spark) or spark.conf.get(HUGE_METHOD_LIMIT_CONF) != "65535":
+        return {}
+    return {HUGE_METHOD_LIMIT_CONF: JIT_METHOD_LIMIT}
+
+
+@contextmanager
+def scoped_conf(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Set runtime SQL options for the duration of a block, then restore the old values."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def apply_recommended_conf(spark: SparkSession) -> SparkSession:
+    """Set the runtime SQL options the jobs assume; returns the session."""
+    for key, value in {**RECOMMENDED_CONF, **codegen_conf(spark)}.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 # Optional session setting: a subfolder of the checkpoint folder for this run's outputs.
 # Stage tables are shared by every run that uses the same subfolder (or none).
 WORK_SUBDIR_CONF = "spark.lexrel.workSubdir"
