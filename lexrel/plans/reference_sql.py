@@ -408,7 +408,40 @@ CAST_LABELS_SQL = f"SELECT source_name, destination_name, split, {_CAST} FROM pa
 PAIR_DATASET_CSV_ROUND_TRIP_SQL = f"SELECT source_name, destination_name, {_PROFILED}, split FROM pair_dataset"
 
 # Report name -> reference SQL.
+_BUILT_CLAMP = ", ".join(f"CASE WHEN {r} > 0 THEN 1 WHEN {r} IS NOT NULL THEN 0 END AS {r}" for r in PROFILED_RELATIONS)
+_PUBLISHED_CLAMP = ", ".join(
+    f"max(CASE WHEN {r} > 0 THEN 1 WHEN {r} IS NOT NULL THEN 0 END) AS {r}" for r in PROFILED_RELATIONS
+)
+_BOTH_SIDES = ", ".join(f"b.{r} AS b_{r}, p.{r} AS p_{r}" for r in PROFILED_RELATIONS)
+_SIDE_BY_SIDE = ", ".join(f"{{'relation': '{r}', 'built': b_{r}, 'published': p_{r}}}" for r in PROFILED_RELATIONS)
+# The pair set built from the export against the published one, per relation: each side
+# reduced to one row per pair (positive when any row counts an edge), then joined full outer.
+PUBLISHED_VS_BUILT_PAIRS_SQL = _NAMED + _MATRIX + f""",
+b AS (SELECT source_name, destination_name, 1 AS here, {_BUILT_CLAMP} FROM matrix),
+p AS (SELECT source_name, destination_name, 1 AS here, {_PUBLISHED_CLAMP} FROM pair_dataset GROUP BY 1, 2),
+j AS (
+  SELECT b.here IS NOT NULL AS in_b, p.here IS NOT NULL AS in_p, {_BOTH_SIDES}
+  FROM b FULL OUTER JOIN p ON b.source_name = p.source_name AND b.destination_name = p.destination_name
+),
+l AS (SELECT in_b, in_p, x.relation AS relation, x.built AS bl, x.published AS pl FROM (SELECT in_b, in_p, unnest([{_SIDE_BY_SIDE}]) AS x FROM j)),
+c AS (
+  SELECT relation,
+    count(*) FILTER (WHERE in_b AND in_p) AS pairs_both,
+    count(*) FILTER (WHERE in_b AND NOT in_p) AS pairs_built_only,
+    count(*) FILTER (WHERE in_p AND NOT in_b) AS pairs_published_only,
+    count(*) FILTER (WHERE in_b AND bl = 1) AS built_positive,
+    count(*) FILTER (WHERE in_p AND pl = 1) AS published_positive,
+    count(*) FILTER (WHERE in_b AND in_p AND bl = 1 AND pl = 1) AS both_positive,
+    count(*) FILTER (WHERE in_b AND in_p AND bl = 0 AND pl = 0) AS both_negative,
+    count(*) FILTER (WHERE in_b AND in_p AND bl = 1 AND pl = 0) AS built_positive_published_negative,
+    count(*) FILTER (WHERE in_b AND in_p AND bl = 0 AND pl = 1) AS built_negative_published_positive,
+    count(*) FILTER (WHERE in_b AND in_p AND (bl IS NULL OR pl IS NULL)) AS unknown
+  FROM l GROUP BY relation
+)
+SELECT *, (both_positive + both_negative) / nullif(pairs_both - unknown, 0) AS agreement FROM c"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "published_vs_built_pairs": PUBLISHED_VS_BUILT_PAIRS_SQL,
     "parse_relation_types": PARSE_RELATION_TYPES_SQL,
     "parse_nodes": PARSE_NODES_SQL,
     "parse_edges": PARSE_EDGES_SQL,
