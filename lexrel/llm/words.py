@@ -61,9 +61,13 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """The words of a block of texts, in order: hash, byte span in `data`, and the text's index."""
+    """The words of a block of texts, in order: hash, byte span in `data`, and the text's index.
+
+    Text i is offsets[i] to offsets[i + 1] of `data`; it is row first_row + i of its column.
+    """
 
     data: np.ndarray
+    offsets: np.ndarray
     rows: int
     first_row: int
     hashes: np.ndarray
@@ -93,22 +97,16 @@ def words_of(data: np.ndarray, offsets: np.ndarray, first_row: int = 0) -> Words
     edge[offsets] = True
     edge[1:] |= ~inside
     start = np.flatnonzero(inside & edge[:n])
-    after = np.ones(n, bool)
-    after[:-1] = ~inside[1:]
-    after |= np.isin(np.arange(1, n + 1), offsets) if len(offsets) < 64 else _marks(n, offsets)
-    end = np.flatnonzero(inside & after) + 1
-    words = Words(data, len(offsets) - 1, first_row, start, start, end, start, sums)
+    last = np.ones(n + 1, bool)
+    last[:n] = ~inside
+    last[offsets] = True
+    end = np.flatnonzero(inside & last[1:]) + 1
+    words = Words(data, offsets, len(offsets) - 1, first_row, start, start, end, start, sums)
     words.hashes = words.span_hash(start, end)
     words.row = np.searchsorted(offsets, start, side="right") - 1
     return words
 
 
-def _marks(n: int, offsets: np.ndarray) -> np.ndarray:
-    marks = np.zeros(n + 1, bool)
-    marks[offsets] = True
-    return marks[1:]
-
-
 def word_blocks(texts: pa.Array) -> Iterator[Words]:
     """The words of a column of texts, in blocks of about BLOCK_BYTES; null texts are empty."""
     texts = texts.fill_null("").cast(pa.large_binary())
