@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexrel.llm import secret_scan
+from lexrel.llm.code_search import nearest_codes, sign_code
 from lexrel.llm.decontaminate import find_benchmark_passages
 from lexrel.llm.ngram_join import ngram_groups
 from lexrel.llm.quality import fit_quality, score_quality
 from lexrel.llm.source_mix import mix_sources
+from lexrel.llm.token_counts import count_tokens, read_vocabulary
 from lexrel.llm.toxicity import learn_lexicon, score_toxicity
 from lexrel.llm.url_filter import UrlRule, filter_urls
 from lexrel.sources.tables import read_table
@@ -86,3 +88,16 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_benchmark_passages(
         read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
     )
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of tokens of every document: doc_id, n_tokens."""
+    return count_tokens(read_table(spark, tables_dir, "documents"), read_vocabulary())
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest sign codes of every embedding whose id is divisible by 20, among all:
+    query, rank, neighbour, distance."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    codes = rows.select(F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
+    return nearest_codes(codes, codes.filter("id % 20 = 0"), k=10)

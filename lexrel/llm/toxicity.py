@@ -40,11 +40,12 @@ FIT_DOCUMENTS = 8_000
 # A stem must be so many times likelier among toxic documents, in log odds, and so unlikely to
 # be so by chance: (log of) the chance that only toxic documents among those labelled have it.
 MIN_WEIGHT = 3.0
-MIN_SURPRISE = 24.0
-# Least weight of an insult or threat; a learned one can weigh more.
-GIVEN_WEIGHT = 6.0
+MIN_SURPRISE = 18.0
+# Share of toxic documents that must have a stem; words of a single text and its copies don't.
+MIN_SHARE = 0.03
+GIVEN_WEIGHT = 7.0
 # Log odds that a document without any match is toxic.
-NO_MATCH = -3.0
+NO_MATCH = -3.5
 CLAUSE_ENDS = b".!?;:"
 
 
@@ -167,12 +168,13 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id
         counts.groupBy("stem", "bytes", "shorter")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .withColumn("weight", weight)
+        .filter(F.col("toxic") >= MIN_SHARE * toxic)
         .filter((F.col("weight") >= MIN_WEIGHT) & (F.col("toxic") * chance - F.col("clean") * MIN_WEIGHT >= MIN_SURPRISE))
     )
     stems, kept = _given(), set()
     for row in found.orderBy("bytes", "stem").toLocalIterator():
         if row.shorter not in kept:
-            stems[row.stem % (1 << 64)] = (row.bytes, INSULT, max(GIVEN_WEIGHT, row.weight))
+            stems[row.stem % (1 << 64)] = (row.bytes, INSULT, row.weight)
         kept.add(row.stem)
     return Lexicon(stems)
 
