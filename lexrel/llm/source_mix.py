@@ -24,7 +24,7 @@ from lexrel.llm.storage import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents whose probabilities are moved in one task.
-GROUP_DOCUMENTS = 20_000
+GROUP_DOCUMENTS = 2_000
 OPEN = 1e-9
 
 
