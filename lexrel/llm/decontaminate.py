@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from lexrel.llm.words import Words, mix, word_blocks
 
-# Walks, and steps sampled from each. A window that differs from an item in one word in ten
-# shares a signature with probability over 0.99 (measured by the tests on edited passages).
-WALKS = 24
+# Walks, and steps sampled from each. The tests measure how many passages with one edit in ten
+# words are found.
+WALKS = 12
 SAMPLED = 4
 # Edits allowed for each word of an item.
 EDITS = 0.2
@@ -45,10 +45,10 @@ class ItemIndex:
 
 
 def _length_class(words: int) -> int:
-    """Items are indexed by their first words: 8, 12, 18, 27 and so on, as many as they have."""
+    """Items are indexed by their first words: 8, 16, 32 and so on, as many as they have."""
     size = SHORTEST
-    while size * 3 // 2 <= words:
-        size = size * 3 // 2
+    while size * 2 <= words:
+        size *= 2
     return size
 
 
@@ -66,8 +66,7 @@ def signatures(words: np.ndarray, starts: np.ndarray, size: int, walk: int) -> n
 
 
 def build_index(items: list[tuple[object, np.ndarray]]) -> ItemIndex:
-    """Index (id, word hashes) pairs; items of fewer than SHORTEST words are padded by nothing
-    and compared whole."""
+    """Index (id, word hashes) pairs; an item of fewer than SHORTEST words is indexed whole."""
     ids, words = [i for i, _ in items], [w for _, w in items]
     by_class: dict[int, list[int]] = {}
     for n, item in enumerate(words):

@@ -67,10 +67,10 @@ AIMED = Transducer(
 NEGATED = Transducer(
     {(s, NEGATION): (1, 0.0) for s in range(4)}
     | {(s, c): ((s + 1) % 4, 0.0) for s in (1, 2, 3) for c in (OTHER, TARGET, REPORT)}
-    | {(s, c): (0, -0.3) for s in (1, 2, 3) for c in (INSULT, THREAT)}
+    | {(s, c): (0, -0.35) for s in (1, 2, 3) for c in (INSULT, THREAT)}
 )
 # State 1: the clause reports what somebody said.
-REPORTED = Transducer({(0, REPORT): (1, 0.0), (1, INSULT): (1, -0.2), (1, THREAT): (1, -0.2)})
+REPORTED = Transducer({(0, REPORT): (1, 0.0), (1, INSULT): (1, -0.3), (1, THREAT): (1, -0.3)})
 GRAMMAR = (AIMED, NEGATED, REPORTED)
 
 
