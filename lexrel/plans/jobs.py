@@ -46,7 +46,7 @@ from lexrel.sources.pair_files import (
     write_pairs_csv,
     write_predictions_csv,
 )
-from lexrel.sources.tables import DUMP_LINES, RELATION_TYPE_LINES, spread_small_input
+from lexrel.sources.tables import DUMP_LINES, RELATION_TYPE_LINES
 from lexrel.sources.word_vectors import checked_vector_lines, first_vector_per_word
 
 # Declared relation names of the 17 profiled label columns, in column order.
@@ -73,15 +73,15 @@ def write_checked_export(relation_type_lines: DataFrame, dump_lines: DataFrame,
     small: filters on the parsed columns are not pushed back into the parse expressions.
     """
     spark = dump_lines.sparkSession
+    checked = checked_export(relation_type_lines).withColumn("table_name", F.lit(RELATION_TYPE_LINES)).unionByName(
+        checked_export(dump_lines).withColumn("table_name", F.lit(DUMP_LINES))
+    )
+    checked = checked.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
     if not stage_done(spark, out):
-        checked = checked_export(relation_type_lines).withColumn("table_name", F.lit(RELATION_TYPE_LINES)).unionByName(
-            checked_export(spread_small_input(dump_lines)).withColumn("table_name", F.lit(DUMP_LINES))
-        )
-        checked = checked.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
         # The parser's fused code is too large for the JIT; see lexrel.session.
         with scoped_conf(spark, codegen_conf(spark)):
             checked.write.mode("overwrite").partitionBy("table_name", "kind").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.schema(checked.schema).parquet(out)
 
 
 def graph_tables_from(checked: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -105,13 +105,13 @@ def write_checked_vectors(vector_lines: DataFrame, out: str, dim: int = VECTOR_D
     only) and a boolean `valid`. Skipped when `out` is complete.
     """
     spark = vector_lines.sparkSession
+    checked = checked_vector_lines(vector_lines, dim)
+    checked = checked.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
+    )
     if not stage_done(spark, out):
-        checked = checked_vector_lines(spread_small_input(vector_lines), dim)
-        checked = checked.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).withColumn(
-            "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
-        )
         checked.write.mode("overwrite").partitionBy("status").parquet(out)
-    return spark.read.parquet(out).withColumn("valid", F.col("status") == "valid").drop("status")
+    return spark.read.schema(checked.schema).parquet(out).withColumn("valid", F.col("status") == "valid").drop("status")
 
 
 def build_named_edges(

@@ -32,19 +32,6 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin `df` over the session's parallelism when it arrives in too few splits.
-
-    A large input is read in many splits and passes through untouched. A small table
-    stored as one unsplittable file would otherwise be parsed by a single task while the
-    other cores idle; for it, one small shuffle is cheaper than the serial parse.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def table_glob(tables_dir: str, name: str) -> str:
     """A path glob matching exactly the file or folder of table `name`.
 
