@@ -8,6 +8,7 @@ that a character model of random strings explains better than one of ordinary id
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -49,8 +50,9 @@ def labelled_strings(ordinary_texts: DataFrame) -> DataFrame:
 def train_ratio(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of characters of ALPHABET, random over ordinary.
 
-    Both models are first-order Markov chains, with one added to every count. The result has
-    a value for each pair of characters, however many samples there are.
+    Both models are first-order Markov chains. Where a character was seldom seen, the general
+    frequency of the next one counts. The result has a value for each pair of characters,
+    however many samples there are.
     """
     pairs = samples.select("random", F.explode(F.expr(
         "transform(sequence(1, greatest(length(value) - 1, 1)), i -> substr(value, i, 2))"
@@ -62,9 +64,12 @@ def train_ratio(samples: DataFrame) -> list[float]:
             seen[row.random][row.pair] = row["count"]
     chance = {}
     for random, counts in seen.items():
+        after = {b: 0.5 + sum(counts.get(a + b, 0) for a in ALPHABET) for b in ALPHABET}
+        total = sum(after.values())
         for a in ALPHABET:
-            total = sum(counts.get(a + b, 0) + 1 for b in ALPHABET)
-            chance.update({(random, a + b): (counts.get(a + b, 0) + 1) / total for b in ALPHABET})
+            known = sum(counts.get(a + b, 0) for b in ALPHABET)
+            for b in ALPHABET:
+                chance[random, a + b] = (counts.get(a + b, 0) + 2 * after[b] / total) / (known + 2)
     return [log(chance[True, a + b] / chance[False, a + b]) for a in ALPHABET for b in ALPHABET]
 
 
@@ -132,6 +137,10 @@ def find_secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
     )
 
 
+def _of_rank(rank: int) -> Callable[[Column], Column]:
+    return lambda span: span["rank"] == rank
+
+
 def scan_report(found: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Counts and positions of what find_secrets has found: id, n_assign, n_access, n_hex,
     base_sha256 (of the pattern spans), spans (all of them).
@@ -139,7 +148,7 @@ def scan_report(found: DataFrame, id_col: str = "doc_id") -> DataFrame:
     A span is written kind:start:end; spans are ordered by start, then kind, joined by commas.
     """
     counts = [
-        F.size(F.filter("pattern_spans", lambda s, rank=rank: s["rank"] == rank)).cast("long").alias(f"n_{kind}")
+        F.size(F.filter("pattern_spans", _of_rank(rank))).cast("long").alias(f"n_{kind}")
         for rank, (kind, *_) in enumerate(PATTERNS)
     ]
     return found.select(
