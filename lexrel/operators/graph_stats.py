@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -254,57 +253,18 @@ def approx_distinct_pairs_per_relation(named: DataFrame, relative_sd: float = 0.
     )
 
 
-def _misra_gries_summaries(counters: int):
-    """Per-partition Misra-Gries summary of destination terms (vectorised with pandas).
-
-    Exact counts of the partition are reduced to the `counters` largest minus the next
-    largest count, which under-counts any term by at most n_partition / (counters + 1).
-    A row with a null term carries the partition's row count.
-    """
-
-    def summarise(batches):
-        counts: pd.Series | None = None
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            c = batch["destination_name"].value_counts()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None or total == 0:
-            return
-        counts = counts.sort_values(ascending=False)
-        floor = counts.iloc[counters] if len(counts) > counters else 0
-        kept = counts.iloc[:counters] - floor
-        kept = kept[kept > 0]
-        yield pd.DataFrame(
-            {"destination_name": list(kept.index) + [None], "estimate": list(kept.astype("int64")) + [total]}
-        )
-
-    return summarise
-
-
-def approx_hub_terms(
-    named: DataFrame, work_dir: str, share: float = 0.01, counters: int = 400
-) -> DataFrame:
+def approx_hub_terms(named: DataFrame, share: float = 0.01, counters: int = 10_000) -> DataFrame:
     """Heavy-hitter destination terms (at least `share` of named edges) from one pass.
 
-    Each task summarises its rows into at most `counters` Misra-Gries counters; summaries
-    are written once, then merged by a small aggregation. Merged estimates under-count a
-    term by at most n / (counters + 1), so reporting estimates of at least
-    share - share / 4 of n keeps every term at or above `share` and drops every term
-    below half of it (for counters >= 4 / share).
+    Spark's frequent-items sketch holds at most `counters` terms per task and misses a count by
+    at most 3.5 / counters of all edges. Reporting estimates of at least three quarters of
+    `share` keeps every term at or above `share` and drops every term below half of it.
     """
-    summaries = named.select("destination_name").mapInPandas(
-        _misra_gries_summaries(counters), "destination_name string, estimate bigint"
-    )
-    summaries.write.mode("errorifexists").parquet(work_dir)
-    stored = named.sparkSession.read.parquet(work_dir)
-    n = stored.filter(F.col("destination_name").isNull()).agg(F.sum("estimate")).collect()[0][0] or 0
-    threshold = (share - share / 4) * n
-    return (
-        stored.filter(F.col("destination_name").isNotNull())
-        .groupBy("destination_name")
-        .agg(F.sum("estimate").alias("edges_estimate"))
-        .filter(F.col("edges_estimate") >= F.lit(threshold))
+    least = 0.75 * share
+    top = F.call_function("approx_top_k", F.col("destination_name"), F.lit(int(1 / least) + 1), F.lit(counters))
+    found = named.agg(top.alias("top"), F.count("*").alias("n")).select(F.explode("top").alias("t"), "n")
+    return found.filter(F.col("t.item").isNotNull() & (F.col("t.count") >= F.lit(least) * F.col("n"))).select(
+        F.col("t.item").alias("destination_name"), F.col("t.count").alias("edges_estimate")
     )
 
 

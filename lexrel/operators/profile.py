@@ -81,26 +81,22 @@ def profile_pair_labels(pairs: DataFrame, relations: Sequence[str] = PROFILED_RE
 def label_cooccurrence(pairs: DataFrame, relations: Sequence[str] = PROFILED_RELATIONS) -> DataFrame:
     """Rows positive for both relations, for every unordered pair of relations incl. the diagonal.
 
-    Each row emits the pairs among its own positive labels (a handful, never more than
-    the number of relation pairs), which are counted with map-side partial aggregation;
-    relation pairs that never co-occur get 0 from the fixed list of all pairs.
+    Rows are first counted by their set of positive labels, held as bits of one number; only
+    those few sets are taken apart. Relation pairs that never co-occur get 0 from the fixed
+    list of all pairs.
     """
     ordered = sorted(relations)
-    names = F.array(*[F.lit(r) for r in ordered])
-    flags = F.array(*[F.coalesce(F.col(r) > 0, F.lit(False)) for r in ordered])
-    positives = F.filter(names, lambda name, i: F.element_at(flags, i + 1))
-    both = F.flatten(
-        F.transform(
-            positives,
-            lambda a: F.transform(
-                F.filter(positives, lambda b: b >= a), lambda b: F.struct(a.alias("relation_a"), b.alias("relation_b"))
-            ),
-        )
+    bits = [F.when(F.col(r) > 0, F.lit(1 << i)).otherwise(0).cast("long") for i, r in enumerate(ordered)]
+    sets = pairs.groupBy(sum(bits[1:], bits[0]).alias("labels")).agg(F.count("*").alias("rows"))
+    positives = F.array_compact(
+        F.array(*[F.when(F.col("labels").bitwiseAND(F.lit(1 << i)) > 0, F.lit(r)) for i, r in enumerate(ordered)])
     )
     counted = (
-        pairs.select(F.explode(both).alias("p"))
-        .groupBy(F.col("p.relation_a").alias("relation_a"), F.col("p.relation_b").alias("relation_b"))
-        .agg(F.count(F.lit(1)).alias("rows"))
+        sets.select("rows", F.explode(positives).alias("relation_a"), positives.alias("others"))
+        .select("rows", "relation_a", F.explode("others").alias("relation_b"))
+        .filter("relation_a <= relation_b")
+        .groupBy("relation_a", "relation_b")
+        .agg(F.sum("rows").alias("rows"))
     )
     every = pairs.sparkSession.createDataFrame(
         list(combinations_with_replacement(ordered, 2)), "relation_a string, relation_b string"

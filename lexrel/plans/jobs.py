@@ -2,14 +2,16 @@
 
 Each job takes DataFrames or folders and writes its output to a folder. Stage outputs
 are written tables, so later stages read files instead of recomputing the lineage, and
-a rerun skips every stage whose output is complete (its `_SUCCESS` marker exists).
+a rerun skips every stage whose output exists. An output gets its name only when complete.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml.feature import PCAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,18 +59,40 @@ KEPT_NAMES: list[str] = [name for _, name in KEPT_RELATIONS]
 
 
 def stage_done(spark: SparkSession, path: str) -> bool:
-    """True when a previous run completed the output at `path`."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    """True when the output at `path` exists; see `write_once`."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
 
 
+def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Unless `path` exists, let `write` fill a new folder beside it and rename that to `path`.
+
+    Sessions that build the same output at once never touch each other's files: the first one
+    to finish gives its folder the name, and the others drop theirs.
+    """
+    if stage_done(spark, path):
+        return
+    own = f"{path}-{uuid.uuid4().hex[:12]}"
+    write(own)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    source, target = hadoop.Path(own), hadoop.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    no_overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        hadoop.FileContext.getFileContext(source.getFileSystem(conf).getUri(), conf).rename(source, target, no_overwrite)
+    except Py4JJavaError:
+        if not stage_done(spark, path):
+            raise
+        source.getFileSystem(conf).delete(source, True)
+
+
 def write_checked_export(relation_type_lines: DataFrame, dump_lines: DataFrame, out: str) -> DataFrame:
     """Parse both export tables in one pass each and write every line, classified, to `out`.
 
     Columns: table_name, kind, line_no, typed fields, reason, and value (kept only for
-    rejected lines); partitioned by table_name and kind. Skipped when `out` is complete.
+    rejected lines) and a boolean `valid`. Valid and rejected lines lie in separate folders, by
+    table_name and kind. Skipped when `out` exists.
     Filtering and joining the typed columns of this written table keeps later plans
     small: filters on the parsed columns are not pushed back into the parse expressions.
     """
@@ -76,19 +100,40 @@ def write_checked_export(relation_type_lines: DataFrame, dump_lines: DataFrame,
     checked = checked_export(relation_type_lines).withColumn("table_name", F.lit(RELATION_TYPE_LINES)).unionByName(
         checked_export(dump_lines).withColumn("table_name", F.lit(DUMP_LINES))
     )
-    checked = checked.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-    if not stage_done(spark, out):
-        # The parser's fused code is too large for the JIT; see lexrel.session.
-        with scoped_conf(spark, codegen_conf(spark)):
-            checked.write.mode("overwrite").partitionBy("table_name", "kind").parquet(out)
-    return spark.read.schema(checked.schema).parquet(out)
+    checked = _with_status(checked)
+    # The parser's fused code is too large for the JIT; see lexrel.session.
+    with scoped_conf(spark, codegen_conf(spark)):
+        write_once(spark, out, lambda path: checked.write.partitionBy("status", "table_name", "kind").parquet(path))
+    return _read_checked(spark, out, checked.schema)
 
 
-def graph_tables_from(checked: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(relation types, nodes, edges) from a written checked export table."""
+def _with_status(checked: DataFrame) -> DataFrame:
+    """Add `status` (valid or rejected) and keep the raw line of rejected rows only."""
+    return checked.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
+    )
+
+
+def _read_checked(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(out).withColumn("valid", F.col("status") == "valid").drop("status")
+
+
+def read_graph_tables(spark: SparkSession, export_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(relation types, nodes, edges) from the output of `write_checked_export`.
+
+    Each is read by its own folder, so the planner knows its size and sends a small one to
+    the executors instead of shuffling the edges.
+    """
+    columns = StructType.fromDDL(
+        "line_no bigint, id bigint, name string, extended_name string, info string, "
+        "type int, source bigint, destination bigint, weight double"
+    )
 
     def good(table_name: str, kind: str) -> DataFrame:
-        return checked.filter((F.col("table_name") == table_name) & (F.col("kind") == kind) & F.col("reason").isNull())
+        folder = f"{export_dir}/status=valid/table_name={table_name}/kind={kind}"
+        if not stage_done(spark, folder):
+            return spark.createDataFrame([], columns)
+        return spark.read.schema(columns).parquet(folder)
 
     rt = good(RELATION_TYPE_LINES, RELATION_TYPE).select(
         "line_no", F.col("id").cast("int").alias("id"), "name", "extended_name", "info"
@@ -105,13 +150,9 @@ def write_checked_vectors(vector_lines: DataFrame, out: str, dim: int = VECTOR_D
     only) and a boolean `valid`. Skipped when `out` is complete.
     """
     spark = vector_lines.sparkSession
-    checked = checked_vector_lines(vector_lines, dim)
-    checked = checked.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).withColumn(
-        "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
-    )
-    if not stage_done(spark, out):
-        checked.write.mode("overwrite").partitionBy("status").parquet(out)
-    return spark.read.schema(checked.schema).parquet(out).withColumn("valid", F.col("status") == "valid").drop("status")
+    checked = _with_status(checked_vector_lines(vector_lines, dim))
+    write_once(spark, out, lambda path: checked.write.partitionBy("status").parquet(path))
+    return _read_checked(spark, out, checked.schema)
 
 
 def build_named_edges(
@@ -125,7 +166,8 @@ def build_named_edges(
 ) -> DataFrame:
     """Named edges from the raw line tables, parsing through written tables under `work_dir`."""
     spark = dump_lines.sparkSession
-    rt, nodes, edges = graph_tables_from(write_checked_export(relation_type_lines, dump_lines, f"{work_dir}/export"))
+    write_checked_export(relation_type_lines, dump_lines, f"{work_dir}/export")
+    rt, nodes, edges = read_graph_tables(spark, f"{work_dir}/export")
     vocabulary = None
     if use_vocabulary:
         vocabulary = write_checked_vectors(vector_lines, f"{work_dir}/vector_lines").select("line_no", "word")
@@ -184,26 +226,30 @@ def reduced_word_vectors(valid: DataFrame, work_dir: str, k: int = PCA_COMPONENT
     """Fit PCA on every valid vector line and reduce the first vector of each word.
 
     `valid` should be a written table (line_no, word, vector): the fit makes several
-    passes over it. Returns (fitted model, reduced table written under `work_dir`).
+    passes over it. The fitted model (`components`) and the reduced table (`reduced`) are
+    kept under `work_dir` and used again by later calls. Returns both.
     """
     spark = valid.sparkSession
-    reduced_path = f"{work_dir}/reduced"
-    model = fit_pca(valid, k)
-    if not stage_done(spark, reduced_path):
-        reduce_vectors(first_vector_per_word(valid), model).write.mode("overwrite").parquet(reduced_path)
-    return model, spark.read.parquet(reduced_path)
+    model = fitted_pca(valid, work_dir, k)
+    reduced = reduce_vectors(first_vector_per_word(valid), model)
+    write_once(spark, f"{work_dir}/reduced", lambda path: reduced.write.parquet(path))
+    return model, spark.read.schema(reduced.schema).parquet(f"{work_dir}/reduced")
+
+
+def fitted_pca(valid: DataFrame, work_dir: str, k: int = PCA_COMPONENTS) -> PCAModel:
+    """The PCA model kept under `work_dir`, fitted on `valid` if there is none yet."""
+    path = f"{work_dir}/components"
+    write_once(valid.sparkSession, path, lambda own: fit_pca(valid, k).save(own))
+    return PCAModel.load(path)
 
 
 def build_features(
-    pairs: DataFrame, valid_vectors: DataFrame, work_dir: str, relations: Sequence[str] = PROFILED_RELATIONS
+    pairs: DataFrame, reduced: DataFrame, out: str, relations: Sequence[str] = PROFILED_RELATIONS
 ) -> DataFrame:
-    """Feature records for every pair row whose two terms have a vector, written as JSON
-    lines per split under `<work_dir>/features` and read back."""
+    """Feature records for every pair row whose two terms have a reduced vector, written as
+    JSON lines per split to `out` and read back."""
     spark = pairs.sparkSession
-    out = f"{work_dir}/features"
-    if not stage_done(spark, out):
-        _, reduced = reduced_word_vectors(valid_vectors, work_dir)
-        write_features_json(build_pair_features(pairs, reduced, relations), out, mode="overwrite")
+    write_once(spark, out, lambda path: write_features_json(build_pair_features(pairs, reduced, relations), path))
     return read_features_json(spark, out, relations)
 
 
@@ -229,12 +275,15 @@ def train_and_predict(
     Returns the predictions read back from the CSV with their declared schema.
     """
     spark = features.sparkSession
-    if not stage_done(spark, out):
+
+    def write(path: str) -> None:
         frame = model_frame(features, relations)
         train = frame.filter(F.col("split") == "train")
         test = frame.filter(F.col("split") == "test")
         scored = classify_relations(train, test, relations, learners, params, parallelism, tag_columns)
-        write_predictions_csv(scored, out, single_file=False, mode="overwrite")
+        write_predictions_csv(scored, path, single_file=False)
+
+    write_once(spark, out, write)
     return read_predictions_csv(spark, out, prediction_schema(relations, learners, tag_columns))
 
 
@@ -252,10 +301,12 @@ def dump_to_predictions(
     again with the same `run_dir` resumes after the last completed stage.
     """
     spark = dump_lines.sparkSession
-    dataset_dir = f"{run_dir}/dataset"
-    if not stage_done(spark, dataset_dir):
-        dataset = build_pair_dataset(relation_type_lines, dump_lines, vector_lines, run_dir)
-        write_pairs_csv(dataset, dataset_dir, mode="overwrite")
-    pairs = read_pairs_csv(spark, dataset_dir)
-    features = build_features(pairs, parse_vectors_stage(vector_lines, run_dir), run_dir)
+
+    def write_dataset(path: str) -> None:
+        write_pairs_csv(build_pair_dataset(relation_type_lines, dump_lines, vector_lines, run_dir), path)
+
+    write_once(spark, f"{run_dir}/dataset", write_dataset)
+    pairs = read_pairs_csv(spark, f"{run_dir}/dataset")
+    _, reduced = reduced_word_vectors(parse_vectors_stage(vector_lines, run_dir), run_dir)
+    features = build_features(pairs, reduced, f"{run_dir}/features")
     return train_and_predict(features, f"{run_dir}/predictions", params=params, parallelism=parallelism)

@@ -104,7 +104,7 @@ def quarantine_vector_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export lines that look like records (or are unrecognised) but do not parse."""
     checked = stages.checked_export_table(spark, tables_dir)
-    return checked.filter(F.col("reason").isNotNull()).select("table_name", "line_no", "kind", "value", "reason")
+    return checked.filter(~F.col("valid")).select("table_name", "line_no", "kind", "value", "reason")
 
 
 def dump_record_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,15 +140,9 @@ def load_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_graph_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse the export once; write relation types, nodes, edges and a quarantine as separate
-    tables (never over existing output); return all valid records with a `kind` column."""
-    out = new_output_dir(spark, "graph-tables")
+    """Parse the export once into separate stored tables of relation types, nodes, edges and
+    rejected lines (never over existing output); return all valid records with a `kind` column."""
     rt, nodes, edges = stages.graph_tables(spark, tables_dir)
-    rt.write.mode("errorifexists").parquet(f"{out}/relation_types")
-    nodes.write.mode("errorifexists").parquet(f"{out}/nodes")
-    edges.write.mode("errorifexists").parquet(f"{out}/edges")
-    quarantine_dump_lines(spark, tables_dir).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    rt, nodes, edges = (spark.read.parquet(f"{out}/{t}") for t in ("relation_types", "nodes", "edges"))
     return (
         _graph_record_shape(rt, export.RELATION_TYPE)
         .unionByName(_graph_record_shape(nodes, export.NODE))
@@ -331,7 +325,7 @@ def approx_distinct_pairs_per_relation(spark: SparkSession, tables_dir: str) ->
 
 def approx_hub_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy-hitter destination terms (at least 1% of named edges) from one summarising pass."""
-    return graph_stats.approx_hub_terms(_named(spark, tables_dir), new_output_dir(spark, "hub-summaries"))
+    return graph_stats.approx_hub_terms(_named(spark, tables_dir))
 
 
 def edge_weight_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -468,15 +462,13 @@ def attach_pair_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_vector_pca(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eigenvalue and explained variance of the 20 principal components of all valid vectors."""
-    valid = stages.valid_vectors(spark, tables_dir)
-    model, _ = jobs.reduced_word_vectors(valid, new_output_dir(spark, "pca"))
-    return features.pca_variance(model, valid)
+    model = stages.vector_components(spark, tables_dir)
+    return features.pca_variance(model, stages.valid_vectors(spark, tables_dir))
 
 
 def reduce_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every word's first valid vector projected onto the 20 components."""
-    _, reduced = jobs.reduced_word_vectors(stages.valid_vectors(spark, tables_dir), new_output_dir(spark, "reduced"))
-    return reduced
+    return stages.reduced_vectors(spark, tables_dir)
 
 
 def build_pair_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -552,7 +544,7 @@ def train_predict_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_predictions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test labels and every learner's predictions per relation, written as one header CSV."""
+    """Test labels and every learner's predictions per relation, written as header CSV parts."""
     return train_predict_relations(spark, tables_dir)
 
 
@@ -594,17 +586,20 @@ def relation_majority_baseline(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def dump_to_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """End to end from the raw export and vector file to test predictions of 30 models."""
+    """End to end from the raw export and vector file to test predictions of 30 models; a call
+    after a stop goes on after the last complete stage."""
     rt_lines, dump, vec = _lines(spark, tables_dir)
-    return jobs.dump_to_predictions(rt_lines, dump, vec, new_output_dir(spark, "dump-to-predictions"))
+    names = (tables.RELATION_TYPE_LINES, tables.DUMP_LINES, tables.VECTOR_LINES)
+    return jobs.dump_to_predictions(rt_lines, dump, vec, stages.run_dir(spark, tables_dir, "dump-to-predictions", names))
 
 
 # ---------------------------------------------------------------- streaming ingest
 
 
 def stream_dump_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the export's line files as a stream into node and edge tables."""
-    out = new_output_dir(spark, "dump-stream")
+    """Ingest the export's line files as a stream into node and edge tables; a call after a stop
+    goes on where the stream was."""
+    out = stages.run_dir(spark, tables_dir, "dump-stream", [tables.DUMP_LINES])
     query = ingest.start_dump_ingest(
         spark, tables.table_glob(tables_dir, tables.DUMP_LINES), f"{out}/tables", f"{out}/checkpoint"
     )
@@ -613,8 +608,9 @@ def stream_dump_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_word_vector_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the word-vector line files as a stream into a one-vector-per-word table."""
-    out = new_output_dir(spark, "vector-stream")
+    """Ingest the word-vector line files as a stream into a one-vector-per-word table; a call
+    after a stop goes on where the stream was."""
+    out = stages.run_dir(spark, tables_dir, "vector-stream", [tables.VECTOR_LINES])
     queries = ingest.start_word_vector_ingest(
         spark, tables.table_glob(tables_dir, tables.VECTOR_LINES), f"{out}/tables", f"{out}/checkpoint"
     )

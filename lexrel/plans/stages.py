@@ -7,8 +7,8 @@ pushdown and partition pruning (the export is partitioned by source table and re
 kind, so reading nodes never touches edge files).
 
 A stage folder is named after a fingerprint of its input files (path, size, modification
-time), so reruns and other reports over unchanged inputs reuse it, and changed inputs
-get a new one. A stage counts as present only once its `_SUCCESS` marker exists.
+time) and of the settings that shape its output, so reruns and other reports over unchanged
+inputs reuse it, and changed inputs or settings get a new one.
 """
 
 from __future__ import annotations
@@ -18,10 +18,20 @@ import json
 from collections.abc import Mapping, Sequence
 from typing import Any
 
+from pyspark.ml.feature import PCAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexrel.constants import LEARNER_TAGS, MODELLED_RELATIONS, VECTOR_DIM
+from lexrel.constants import (
+    EDGE_WEIGHT_CUT,
+    LEARNER_TAGS,
+    MODELLED_RELATIONS,
+    PCA_COMPONENTS,
+    SPLIT_SEED,
+    TRAIN_PERCENT,
+    VECTOR_DIM,
+)
+from lexrel.operators.classify import DEFAULT_PARAMS
 from lexrel.plans import jobs
 from lexrel.session import work_root
 from lexrel.sources import tables
@@ -29,46 +39,59 @@ from lexrel.sources import tables
 
 # Layout version of the stage tables; part of every stage folder name, so a changed
 # layout never reads a folder written by an older one.
-STAGE_LAYOUT = "2"
+STAGE_LAYOUT = "3"
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Hash of every file under `paths`: path, length and modification time."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    entries = []
-    for path in paths:
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(conf)
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
-            status = files.next()
-            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+    """Hash of every file under `paths`: path, length and modification time. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return _digest(list(files.agg(F.count("*"), F.sum(mark).cast("string")).first()))
+
+
+def _digest(settings: Any) -> str:
+    return hashlib.sha256(json.dumps(settings, sort_keys=True).encode()).hexdigest()[:16]
 
 
 def _stage_dir(spark: SparkSession, label: str, paths: list[str]) -> str:
     return f"{work_root(spark)}/lexrel-stage-v{STAGE_LAYOUT}-{label}-{input_fingerprint(spark, paths)}"
 
 
+def run_dir(spark: SparkSession, tables_dir: str, label: str, names: Sequence[str]) -> str:
+    """The folder of a job over the named input tables: the same one on every call with unchanged
+    inputs and settings, so that a stopped job goes on where it was."""
+    settings = _digest([DEFAULT_PARAMS, PCA_COMPONENTS, EDGE_WEIGHT_CUT, SPLIT_SEED, TRAIN_PERCENT])
+    return _stage_dir(spark, f"{label}-{settings}", [_table_path(tables_dir, name) for name in names])
+
+
 def _table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def _export_dir(spark: SparkSession, tables_dir: str) -> str:
+    names = (tables.RELATION_TYPE_LINES, tables.DUMP_LINES)
+    return _stage_dir(spark, "export", [_table_path(tables_dir, name) for name in names])
+
+
+def _checked_export(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    rt_lines, dump = tables.export_lines(spark, tables_dir)
+    return jobs.write_checked_export(rt_lines, dump, out)
+
+
 def checked_export_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every export line classified and parsed, from one scan per input table.
 
-    Columns: table_name, kind, line_no, typed fields, reason, and value (kept only for
-    rejected lines). Partitioned by table_name and kind.
+    Columns: table_name, kind, line_no, typed fields, reason, value (kept only for
+    rejected lines) and a boolean `valid`.
     """
-    paths = [_table_path(tables_dir, tables.RELATION_TYPE_LINES), _table_path(tables_dir, tables.DUMP_LINES)]
-    rt_lines, dump = tables.export_lines(spark, tables_dir)
-    return jobs.write_checked_export(rt_lines, dump, _stage_dir(spark, "export", paths))
+    return _checked_export(spark, tables_dir, _export_dir(spark, tables_dir))
 
 
 def graph_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(relation types, nodes, edges) as the export parsers define them, read from the stage."""
-    return jobs.graph_tables_from(checked_export_table(spark, tables_dir))
+    out = _export_dir(spark, tables_dir)
+    _checked_export(spark, tables_dir, out)
+    return jobs.read_graph_tables(spark, out)
 
 
 def checked_vector_table(spark: SparkSession, tables_dir: str, dim: int = VECTOR_DIM) -> DataFrame:
@@ -90,12 +113,26 @@ def valid_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked_vector_table(spark, tables_dir).filter(F.col("valid")).select("line_no", "word", "vector")
 
 
+def _components_dir(spark: SparkSession, tables_dir: str) -> str:
+    return _stage_dir(spark, f"components{PCA_COMPONENTS}", [_table_path(tables_dir, tables.VECTOR_LINES)])
+
+
+def vector_components(spark: SparkSession, tables_dir: str) -> PCAModel:
+    """The principal components of all valid vectors, fitted once per input version."""
+    return jobs.fitted_pca(valid_vectors(spark, tables_dir), _components_dir(spark, tables_dir))
+
+
+def reduced_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word's first valid vector on those components: word, reduced."""
+    return jobs.reduced_word_vectors(valid_vectors(spark, tables_dir), _components_dir(spark, tables_dir))[1]
+
+
 def feature_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature records of the published pairs (reduced vectors of both terms), built once per
     input version and read back from JSON lines."""
     paths = [_table_path(tables_dir, tables.PAIR_DATASET), _table_path(tables_dir, tables.VECTOR_LINES)]
-    work = _stage_dir(spark, "features", paths)
-    return jobs.build_features(tables.pair_dataset(spark, tables_dir), valid_vectors(spark, tables_dir), work)
+    out = _stage_dir(spark, f"features{PCA_COMPONENTS}", paths)
+    return jobs.build_features(tables.pair_dataset(spark, tables_dir), reduced_vectors(spark, tables_dir), out)
 
 
 def relation_predictions(
@@ -112,8 +149,8 @@ def relation_predictions(
     over the same inputs and settings share one training run.
     """
     paths = [_table_path(tables_dir, tables.PAIR_DATASET), _table_path(tables_dir, tables.VECTOR_LINES)]
-    settings = json.dumps([list(relations), list(learners), params or {}, tag_columns], sort_keys=True)
-    label = "predictions-" + hashlib.sha256(settings.encode()).hexdigest()[:10]
+    used = {tag: {**DEFAULT_PARAMS[tag], **(params or {}).get(tag, {})} for tag in learners}
+    label = "predictions-" + _digest([list(relations), used, tag_columns, PCA_COMPONENTS])
     out = _stage_dir(spark, label, paths)
     return jobs.train_and_predict(
         feature_records(spark, tables_dir), out, relations, learners, params, tag_columns=tag_columns

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
@@ -20,8 +21,8 @@ from lexrel.operators.labels import PAIR_KEY
 
 # A null is written as the single character U+2400 (SYMBOL FOR NULL), so an empty string
 # and a null stay distinct through a CSV round trip. (The CSV parser reserves U+0000, and
-# an empty field cannot tell the two apart.) A field holding exactly this character reads
-# back as null.
+# an empty field cannot tell the two apart.) A text that starts with this character gets
+# another one in front.
 NULL_MARKER = "\u2400"
 # CSV options that keep text exactly: quotes doubled inside quoted fields, no trimming of
 # leading or trailing spaces, and nulls written as the marker.
@@ -44,6 +45,8 @@ CSV_READ_OPTIONS = {
     "emptyValue": "",
     "nullValue": NULL_MARKER,
     "mode": "FAILFAST",
+    "multiLine": "true",
+    "enforceSchema": "false",
     "encoding": "UTF-8",
 }
 
@@ -59,12 +62,40 @@ def _writer(df: DataFrame, single_file: bool, mode: str):
     return (df.repartition(1) if single_file else df).write.mode(mode)
 
 
+def _texts(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name != "split"]
+
+
+def _marked(df: DataFrame) -> DataFrame:
+    """Put another null marker in front of texts that start with one."""
+    return df.withColumns(
+        {c: F.when(F.col(c).startswith(NULL_MARKER), F.concat(F.lit(NULL_MARKER), c)).otherwise(F.col(c)) for c in _texts(df)}
+    )
+
+
+def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read the columns of `schema` by their names in the header, whatever their order; other
+    columns are left out. All files of a folder must have the same header."""
+    reader = spark.read.options(**CSV_READ_OPTIONS)
+    types = {f.name: f for f in schema.fields}
+    try:
+        header = [c for c in reader.csv(path).columns if c != "split"]
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        header = list(types)  # a folder without files: no rows
+    df = reader.schema(StructType([types.get(c, StructField(c, StringType())) for c in header])).csv(path)
+    return df.withColumns(
+        {c: F.when(F.col(c).startswith(NULL_MARKER), F.substr(c, F.lit(2))).otherwise(F.col(c)) for c in _texts(df)}
+    )
+
+
 def write_pairs_csv(
     df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists", by_split: bool = True
 ) -> None:
     """Write labelled pairs as header CSV; with `by_split`, one output folder per split value
     (`<path>/split=train`, `<path>/split=test`) from a single job."""
-    writer = _writer(df, single_file, mode).options(**CSV_WRITE_OPTIONS)
+    writer = _writer(_marked(df), single_file, mode).options(**CSV_WRITE_OPTIONS)
     if by_split:
         writer = writer.partitionBy("split")
     writer.csv(path)
@@ -73,10 +104,11 @@ def write_pairs_csv(
 def read_pairs_csv(
     spark: SparkSession, path: str, relations: Sequence[str] = PROFILED_RELATIONS, by_split: bool = True
 ) -> DataFrame:
-    """Read labelled-pair CSV with a declared schema; `split` comes from the output folder."""
-    df = spark.read.options(**CSV_READ_OPTIONS).schema(pair_schema(relations)).csv(path)
-    cols = [*PAIR_KEY, *relations] + (["split"] if by_split else [])
-    return df.select(*cols)
+    """Read labelled-pair CSV by column name; `split` comes from the output folder."""
+    df = _read_csv(spark, path, pair_schema(relations))
+    if by_split and "split" not in df.columns:
+        df = df.withColumn("split", F.lit(None).cast("string"))
+    return df.select(*PAIR_KEY, *relations, *(["split"] if by_split else []))
 
 
 def feature_schema(relations: Sequence[str] = PROFILED_RELATIONS, labels_as_text: bool = True) -> StructType:
@@ -116,9 +148,9 @@ def read_features_json(
 
 def write_predictions_csv(df: DataFrame, path: str, single_file: bool = True, mode: str = "errorifexists") -> None:
     """Write labels and predictions as header CSV (one part file by default)."""
-    _writer(df, single_file, mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    _writer(_marked(df), single_file, mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_predictions_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a prediction CSV back with the schema of the table that was written."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    return _read_csv(spark, path, schema).select(*schema.names)

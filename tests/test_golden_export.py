@@ -104,7 +104,8 @@ def test_vector_parsing(spark, tables):
 def parsed(tables, scratch):
     """Relation types, nodes, edges and vocabulary, parsed through written tables."""
     rt_lines, dump, vec = tables
-    rt, nodes, edges = jobs.graph_tables_from(jobs.write_checked_export(rt_lines, dump, f"{scratch}/export"))
+    jobs.write_checked_export(rt_lines, dump, f"{scratch}/export")
+    rt, nodes, edges = jobs.read_graph_tables(dump.sparkSession, f"{scratch}/export")
     vocab = jobs.write_checked_vectors(vec, f"{scratch}/vectors", dim=3).select("line_no", "word")
     return rt, nodes, edges, vocab
 

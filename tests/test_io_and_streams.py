@@ -34,12 +34,34 @@ def test_pair_csv_round_trip_is_exact(spark, scratch):
         pair_files.write_pairs_csv(df, f"{scratch}/pairs")
 
 
-def test_feature_json_round_trip_is_exact(spark, sf0001):
-    built = queries.feature_records_json_round_trip(spark, sf0001)
-    again = queries.build_pair_features(spark, sf0001)
-    assert built.count() == again.count()
-    # doubles come back bit for bit: compare against the reduced vectors written as Parquet
-    assert built.filter(F.size("destination_features") != 20).count() == 0
+def test_pair_csv_keeps_marks_and_line_breaks(spark, scratch):
+    marks = [("\u2400", "\u2400\u2400a"), ("a\nb", "c\r\nd"), (None, "")]
+    df = spark.createDataFrame([(s, d, *[1] * len(LABELS), "train") for s, d in marks], pair_rows(spark).schema)
+    pair_files.write_pairs_csv(df, f"{scratch}/marks")
+    back = pair_files.read_pairs_csv(spark, f"{scratch}/marks")
+    assert {(r.source_name, r.destination_name) for r in back.collect()} == set(marks)
+
+
+def test_pair_csv_is_read_by_column_name(spark, scratch):
+    df = pair_rows(spark)
+    pair_files.write_pairs_csv(df.select(*reversed(df.columns), F.lit("x").alias("more")), f"{scratch}/turned")
+    back = pair_files.read_pairs_csv(spark, f"{scratch}/turned")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_empty_pair_csv(spark, scratch):
+    pair_files.write_pairs_csv(pair_rows(spark).limit(0), f"{scratch}/none")
+    back = pair_files.read_pairs_csv(spark, f"{scratch}/none")
+    assert back.count() == 0 and back.columns == pair_rows(spark).columns
+
+
+def test_feature_json_round_trip_is_exact(spark, scratch):
+    values = [0.1 + 0.2, -1e-17, 5e-324, 1 / 3]
+    rows = [("a", "b", *[i] * len(LABELS), "train", values, values[::-1]) for i in range(2)]
+    df = spark.createDataFrame(rows, pair_files.feature_schema(labels_as_text=False))
+    pair_files.write_features_json(df, f"{scratch}/features")
+    back = pair_files.read_features_json(spark, f"{scratch}/features")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
 
 
 def test_broken_json_line_stops_the_read(spark, scratch):
