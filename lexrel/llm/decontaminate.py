@@ -1,14 +1,11 @@
 """Find passages of benchmark items in documents, edited ones included.
 
-Edit distance is hard to index, Hamming distance is not. The CGK embedding turns one into the
-other: a random walk copies the words of a text to an output and moves on, or stays, by a coin
-that depends on the step and the word. Two texts at a small edit distance soon walk in step
-again after a difference, so their outputs differ in few places. A signature is a hash of the
-output at a few sampled steps. Windows as long as an item get one signature from each of
-several walks, and a window that shares any of them with an item is compared exactly.
-
-Only windows that could match are embedded: within the allowed edit distance, nearly all
-words of a window are words of some item.
+An item may have one edit for every five of its words. Cut into one piece more than it may have
+edits, it keeps at least one piece word for word in every passage that counts as a match. So
+the pieces are indexed, every run of words of a document is looked up among them, and the words
+around each hit are compared with the item exactly. No match is missed.
+
+Around most hits by chance, too few words occur in the item at all; those are not compared.
 """
 
 from __future__ import annotations
@@ -23,63 +20,58 @@ from pyspark.sql import functions as F
 
 from lexrel.llm.words import Words, mix, word_blocks
 
-# Walks, and steps sampled from each. The tests measure how many passages with one edit in ten
-# words are found.
-WALKS = 12
-SAMPLED = 4
-# Edits allowed for each word of an item.
-EDITS = 0.2
+# Words of an item for each edit that it may have.
+WORDS_PER_EDIT = 5
 # Items whose index is broadcast at once; more are taken in turn.
 BLOCK_ITEMS = 20_000
-SHORTEST = 8
+# Hits whose surroundings are counted together.
+BLOCK_HITS = 50_000
 
 
 @dataclass
 class ItemIndex:
-    """Signatures of benchmark items by length class, and the items' words."""
+    """Benchmark items, their words, and their pieces by number of words.
+
+    `pieces` has sorted hashes of pieces, with the item and the place in it of each.
+    """
 
     ids: list
     words: list[np.ndarray]
+    sizes: np.ndarray
     vocabulary: np.ndarray
-    signatures: dict[int, list[tuple[np.ndarray, np.ndarray]]]
-
-
-def _length_class(words: int) -> int:
-    """Items are indexed by their first words: 8, 16, 32 and so on, as many as they have."""
-    size = SHORTEST
-    while size * 2 <= words:
-        size *= 2
-    return size
-
-
-def signatures(words: np.ndarray, starts: np.ndarray, size: int, walk: int) -> np.ndarray:
-    """Signatures of the windows of `size` words at `starts`, by the walk of number `walk`."""
-    sampled = np.random.RandomState(walk).choice(size * 3 // 2, SAMPLED, replace=False)
-    at, result = starts.copy(), np.full(len(starts), walk, np.uint64)
-    for step in range(int(sampled.max()) + 1):
-        word = words[np.minimum(at, len(words) - 1)]
-        word = np.where(at < np.minimum(starts + size, len(words)), word, np.uint64(0))
-        if step in sampled:
-            result = mix(result ^ word)
-        at += (mix(word + np.uint64(walk * 1000 + step)) & np.uint64(1)).astype(np.int64)
+    own_words: np.ndarray
+    pieces: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def _run_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the runs of `size` words at `starts`."""
+    result = np.full(len(starts), size, np.uint64)
+    for k in range(size):
+        result = mix(result * np.uint64(3) + words[starts + k])
     return result
 
 
+def _of_item(words: np.ndarray, item: np.ndarray | int) -> np.ndarray:
+    """Hashes of words as words of the item of number `item`."""
+    return mix(words + mix(np.atleast_1d(item).astype(np.uint64) + np.uint64(1)))
+
+
 def build_index(items: list[tuple[object, np.ndarray]]) -> ItemIndex:
-    """Index (id, word hashes) pairs; an item of fewer than SHORTEST words is indexed whole."""
+    """Index (id, word hashes) pairs; no item may be empty."""
     ids, words = [i for i, _ in items], [w for _, w in items]
-    by_class: dict[int, list[int]] = {}
+    found: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
     for n, item in enumerate(words):
-        by_class.setdefault(min(_length_class(len(item)), len(item)), []).append(n)
-    tables: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-    for size, members in by_class.items():
-        joined = np.concatenate([words[n][:size] for n in members])
-        starts = np.arange(len(members)) * size
-        for walk in range(WALKS):
-            found = signatures(joined, starts, size, walk)
-            order = np.argsort(found, kind="stable")
-            tables.setdefault(size, []).append((found[order], np.array(members)[order]))
-    return ItemIndex(ids, words, np.unique(np.concatenate(words)) if words else np.empty(0, np.uint64), tables)
+        pieces = len(item) // WORDS_PER_EDIT + 1
+        size, places = len(item) // pieces, np.arange(pieces) * len(item) // pieces
+        found.setdefault(size, []).append((_run_hashes(item, places, size), np.full(pieces, n), places))
+    tables = {}
+    for size, parts in found.items():
+        keys, members, places = (np.concatenate(column) for column in zip(*parts))
+        order = np.argsort(keys, kind="stable")
+        tables[size] = keys[order], members[order], places[order]
+    every = np.concatenate([np.empty(0, np.uint64), *words])
+    own = np.concatenate([np.empty(0, np.uint64), *(_of_item(w, n) for n, w in enumerate(words))])
+    return ItemIndex(ids, words, np.array([len(w) for w in words], np.int64), np.unique(every), np.unique(own), tables)
 
 
 def passage_distance(item: list[int], text: list[int]) -> tuple[int, int, int]:
@@ -99,24 +91,50 @@ def passage_distance(item: list[int], text: list[int]) -> tuple[int, int, int]:
     return distance, start, end
 
 
-def _candidates(words: Words, hashes: np.ndarray, index: ItemIndex) -> set[tuple[int, int]]:
-    """(first word of a window, item) where a window shares a signature with an item."""
-    known = index.vocabulary
-    inside = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
-    sums = np.concatenate([[0], np.cumsum(inside)])
-    pairs: set[tuple[int, int]] = set()
-    for size, tables in index.signatures.items():
-        starts = np.arange(max(0, len(hashes) - size + 1))
-        enough = sums[starts + size] - sums[starts] >= size - int(EDITS * size)
-        starts = starts[enough & (words.row[starts] == words.row[starts + size - 1])]
-        for walk, (keys, members) in enumerate(tables):
-            if not len(starts):
-                break
-            found = signatures(hashes, starts, size, walk)
-            low, high = np.searchsorted(keys, found), np.searchsorted(keys, found, side="right")
-            for start, a, b in zip(starts[low < high], low[low < high], high[low < high]):
-                pairs.update((int(start), int(n)) for n in members[a:b])
-    return pairs
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _promising(hashes: np.ndarray, index: ItemIndex, item: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Mark the spans with enough words of their item to hold a match."""
+    lengths = end - first
+    owner = np.repeat(np.arange(len(item)), lengths)
+    at = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + first[owner]
+    common = _among(_of_item(hashes[at], item[owner]), index.own_words)
+    sizes = index.sizes[item]
+    return np.bincount(owner[common], minlength=len(item)) >= sizes - sizes // WORDS_PER_EDIT
+
+
+def _candidates(words: Words, hashes: np.ndarray, bounds: np.ndarray, index: ItemIndex) -> Iterator[tuple[int, int, int]]:
+    """(item, first word, end) of spans that hold all matches, in order; each lies in one text."""
+    inside = _among(hashes, index.vocabulary)
+    spans = [np.empty((3, 0), np.int64)]
+    for size, (keys, members, places) in index.pieces.items():
+        runs = max(0, len(hashes) - size + 1)
+        known = words.row[:runs] == words.row[len(hashes) - runs :]
+        for k in range(size):
+            known &= inside[k : k + runs]
+        starts = np.flatnonzero(known)
+        found = _run_hashes(hashes, starts, size)
+        low, high = np.searchsorted(keys, found), np.searchsorted(keys, found, side="right")
+        hits = np.repeat(np.arange(len(starts)), high - low)
+        entry = np.arange(len(hits)) - np.repeat(np.cumsum(high - low) - high, high - low)
+        for block in range(0, len(hits), BLOCK_HITS):
+            at, piece = starts[hits[block : block + BLOCK_HITS]], entry[block : block + BLOCK_HITS]
+            item, row = members[piece], words.row[at]
+            begin, allowed = at - places[piece], index.sizes[item] // WORDS_PER_EDIT
+            first = np.maximum(bounds[row], begin - allowed)
+            end = np.minimum(bounds[row + 1], begin + index.sizes[item] + allowed)
+            good = _promising(hashes, index, item, first, end)
+            spans.append(np.stack([item, first, end])[:, good])
+    item, first, end = np.concatenate(spans, axis=1)
+    order = np.lexsort((end, first, item))
+    item, first, end = item[order], first[order], end[order]
+    # Spans of an item that overlap become one.
+    new = np.ones(len(item), bool)
+    new[1:] = (item[1:] != item[:-1]) | (first[1:] >= end[:-1])
+    last = np.append(new[1:], True)[: len(item)]
+    yield from zip(item[new].tolist(), first[new].tolist(), end[last].tolist())
 
 
 def _plain_hashes(words: Words) -> np.ndarray:
@@ -129,17 +147,12 @@ def _matches(words: Words, index: ItemIndex) -> Iterator[tuple[int, int, int, in
     """(row, item, distance, first word, end) of the best match of each item in each text."""
     hashes, bounds = _plain_hashes(words), words.bounds()
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
-    seen: dict[int, int] = {}
-    for start, n in sorted(_candidates(words, hashes, index)):
-        item = index.words[n]
-        allowed = int(EDITS * len(item))
-        if start <= seen.get(n, -1):
+    for n, low, high in _candidates(words, hashes, bounds, index):
+        row = int(words.row[low])
+        if (row, n) in best and best[row, n][0] == 0:
             continue
-        row = int(words.row[start])
-        low, high = max(int(bounds[row]), start - allowed), min(int(bounds[row + 1]), start + len(item) + 2 * allowed + 1)
-        distance, a, b = passage_distance(item.tolist(), hashes[low:high].tolist())
-        seen[n] = start + allowed // 2
-        if distance <= allowed:
+        distance, a, b = passage_distance(index.words[n].tolist(), hashes[low:high].tolist())
+        if distance <= len(index.words[n]) // WORDS_PER_EDIT:
             found = (distance, low + a - int(bounds[row]), low + b - int(bounds[row]))
             best[row, n] = min(best.get((row, n), found), found)
     for (row, n), found in best.items():
