@@ -1,13 +1,15 @@
 """Toxicity scores from a weighted grammar of clauses, run as composed transducers.
 
-Words are first reduced to classes: insult, threat, target (a person spoken to or about),
-negation, reported speech, or other. Each transducer reads the classes of a clause, moves
+Words are first reduced to classes: insult, threat, target (a person spoken to), person (one
+spoken about), negation, reported speech, learned, or other. Each transducer reads the classes of a clause, moves
 between a few states and adds weights. Composed, they run side by side over each clause: the
 lexical one weighs insults and threats, and the others see what surrounds them. "You are an
 idiot" therefore weighs more than the insult alone, "she said he is no idiot" less.
 
 Insults and threats are stems, so one entry covers a word's forms. A short list is given; the
-others are learned from labelled documents.
+others are learned from labelled documents. A given stem is no sign of toxicity by itself, since
+news and manuals use such words too: it takes a target, and a negation or reported speech undoes
+that. A threat is aimed at the person spoken to, an insult also at one spoken about.
 """
 
 from __future__ import annotations
@@ -23,13 +25,14 @@ from pyspark.sql import functions as F
 
 from lexrel.llm.words import Words, word_blocks
 
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
+OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, PERSON, LEARNED = range(8)
 
 # Stems of insults and threats, and whole words of the other classes, in English, German,
 # French and Spanish.
 INSULTS = ("idiot", "moron", "stupid", "loser", "scum", "worthless", "pathetic", "disgusting", "dummkopf", "imbécile", "estúpid")
 THREATS = ("kill", "murder", "strangle", "umbring", "töten", "tuerai", "mataré")
-TARGETS = ("you", "your", "he", "she", "they", "du", "ihr", "sie", "er", "tu", "vous", "toi", "usted", "ustedes", "él", "ella")
+TARGETS = ("you", "your", "du", "ihr", "tu", "vous", "toi", "usted", "ustedes")
+PERSONS = ("he", "she", "they", "sie", "er", "él", "ella")
 NEGATIONS = ("not", "no", "never", "isn't", "nicht", "kein", "keine", "nie", "pas", "jamais", "nunca", "jamás")
 REPORTS = ("said", "says", "wrote", "called", "quoted", "sagte", "schrieb", "dit", "écrit", "dijo", "escribió")
 
@@ -43,7 +46,9 @@ MIN_WEIGHT = 3.0
 MIN_SURPRISE = 18.0
 # Share of toxic documents that must have a stem; words of a single text and its copies don't.
 MIN_SHARE = 0.03
-GIVEN_WEIGHT = 7.0
+# Below the limit of a toxic document alone or with a target and a negation or report, above it
+# with a target only.
+GIVEN_WEIGHT = 3.6
 # Log odds that a document without any match is toxic.
 NO_MATCH = -3.5
 CLAUSE_ENDS = b".!?;:"
@@ -59,18 +64,22 @@ class Transducer:
     moves: dict[tuple[int, int], tuple[int, float]]
 
 
-# State 1: a target has been named, 2: an insult or threat has, 3: both.
+# State 1: a target has been named, 2: an insult has, 3: both, or a threat and its target,
+# 4: a person has been named, 5: a threat has.
 AIMED = Transducer(
-    {(0, TARGET): (1, 0.0), (0, INSULT): (2, 0.0), (0, THREAT): (2, 0.0), (1, INSULT): (3, 0.25), (1, THREAT): (3, 0.5), (2, TARGET): (3, 0.25)}
+    {(0, TARGET): (1, 0.0), (4, TARGET): (1, 0.0), (0, PERSON): (4, 0.0), (0, THREAT): (5, 0.0), (4, THREAT): (5, 0.0)}
+    | {(s, c): (2, 0.0) for s in (0, 5) for c in (INSULT, LEARNED)}
+    | {(s, c): (3, 0.25) for s in (1, 4) for c in (INSULT, LEARNED)}
+    | {(1, THREAT): (3, 0.5), (2, TARGET): (3, 0.25), (2, PERSON): (3, 0.25), (5, TARGET): (3, 0.25)}
 )
 # States 1 to 3: so many words since a negation, plus one.
 NEGATED = Transducer(
     {(s, NEGATION): (1, 0.0) for s in range(4)}
-    | {(s, c): ((s + 1) % 4, 0.0) for s in (1, 2, 3) for c in (OTHER, TARGET, REPORT)}
-    | {(s, c): (0, -0.35) for s in (1, 2, 3) for c in (INSULT, THREAT)}
+    | {(s, c): ((s + 1) % 4, 0.0) for s in (1, 2, 3) for c in (OTHER, TARGET, PERSON, REPORT)}
+    | {(s, c): (0, -0.35) for s in (1, 2, 3) for c in (INSULT, THREAT, LEARNED)}
 )
 # State 1: the clause reports what somebody said.
-REPORTED = Transducer({(0, REPORT): (1, 0.0), (1, INSULT): (1, -0.3), (1, THREAT): (1, -0.3)})
+REPORTED = Transducer({(0, REPORT): (1, 0.0)} | {(1, c): (1, -0.3) for c in (INSULT, THREAT, LEARNED)})
 GRAMMAR = (AIMED, NEGATED, REPORTED)
 
 
@@ -92,7 +101,7 @@ class Lexicon:
         """`stems`: hash of a stem to (bytes, class, weight)."""
         self.lengths = sorted({length for length, _, _ in stems.values()})
         self.stems = {n: self._table({h: v[1:] for h, v in stems.items() if v[0] == n}) for n in self.lengths}
-        whole = {w: (c, 0.0) for c, ws in ((TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS)) for w in ws}
+        whole = {w: (c, 0.0) for c, ws in ((TARGET, TARGETS), (PERSON, PERSONS), (NEGATION, NEGATIONS), (REPORT, REPORTS)) for w in ws}
         self.whole = self._table({hash_of(word): value for word, value in whole.items()})
 
     @staticmethod
@@ -174,23 +183,30 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id
     stems, kept = _given(), set()
     for row in found.orderBy("bytes", "stem").toLocalIterator():
         if row.shorter not in kept:
-            stems[row.stem % (1 << 64)] = (row.bytes, INSULT, row.weight)
+            stems[row.stem % (1 << 64)] = (row.bytes, LEARNED, row.weight)
         kept.add(row.stem)
     return Lexicon(stems)
 
 
 def _clause_scores(words: Words, lexicon: Lexicon) -> np.ndarray:
-    """Log odds of each document; only clauses with an insult or threat are run."""
+    """Log odds of each document; only clauses with an insult or threat are run.
+
+    Clauses with learned stems add up. Of those with given ones only, the strongest counts.
+    """
     classes, weights = lexicon.look_up(words)
-    totals = np.full(words.rows, NO_MATCH)
+    totals, given = np.full(words.rows, NO_MATCH), np.zeros(words.rows)
     ends = np.isin(words.data[words.end - 1], list(CLAUSE_ENDS))
     breaks = np.flatnonzero(ends | np.append(words.row[1:] != words.row[:-1], True)[: len(ends)])
     hits = np.unique(np.searchsorted(breaks, np.flatnonzero(weights > 0)))
     for clause in hits.tolist():
         first = breaks[clause - 1] + 1 if clause else 0
         span = slice(first, breaks[clause] + 1)
-        totals[words.row[first]] += clause_weight(classes[span].tolist(), weights[span].tolist())
-    return totals
+        row, weight = words.row[first], clause_weight(classes[span].tolist(), weights[span].tolist())
+        if LEARNED in classes[span]:
+            totals[row] += weight
+        else:
+            given[row] = max(given[row], weight)
+    return totals + given
 
 
 def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
