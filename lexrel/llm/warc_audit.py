@@ -22,15 +22,17 @@ def warc_records(pages: DataFrame, pages_per_file: int = 1000) -> DataFrame:
     """Pages (page_id, url, html) as WARC response records: file, offset, record.
 
     A file holds the pages of `pages_per_file` neighbouring ids in the order of ids; null urls
-    and pages are written as empty, and pages without an id go to file -1.
+    and pages are written as empty. Pages without an id are dealt by their content over files -1,
+    -2 and so on, of about `pages_per_file` each.
     """
+    loose_files = max(1, -(-pages.filter(F.col("page_id").isNull()).count() // pages_per_file))
     html, url = (F.coalesce(F.col(c), F.lit("")) for c in ("html", "url"))
     head = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Target-URI: "), url,
         F.lit("\r\nContent-Length: "), F.octet_length(html).cast("string"), F.lit("\r\n\r\n"),
     )
     records = pages.select(
-        F.coalesce(F.floor(F.col("page_id") / pages_per_file), F.lit(-1)).alias("file"),
+        F.coalesce(F.floor(F.col("page_id") / pages_per_file), -1 - F.pmod(F.xxhash64("url", "html"), F.lit(loose_files))).alias("file"),
         "page_id",
         F.concat(head, html, F.lit("\r\n\r\n")).alias("record"),
     )
