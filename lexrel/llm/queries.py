@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from lexrel.llm import secret_scan
 from lexrel.llm.code_search import nearest_codes, sign_code
 from lexrel.llm.decontaminate import find_benchmark_passages
+from lexrel.llm.license_scan import find_licenses, license_report
 from lexrel.llm.ngram_join import ngram_groups
 from lexrel.llm.quality import fit_quality, score_quality
 from lexrel.llm.source_mix import mix_sources
+from lexrel.llm.target_sample import draw_like_target
 from lexrel.llm.token_counts import count_tokens, read_vocabulary
 from lexrel.llm.toxicity import learn_lexicon, score_toxicity
 from lexrel.llm.url_filter import UrlRule, filter_urls
@@ -101,3 +103,13 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = read_table(spark, tables_dir, "embeddings")
     codes = rows.select(F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
     return nearest_codes(codes, codes.filter("id % 20 = 0"), k=10)
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark: doc_id, n_features, weight, score, rank."""
+    return draw_like_target(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices of every document, in figures: doc_id, n_words, places and labels, score."""
+    return license_report(find_licenses(read_table(spark, tables_dir, "documents")))

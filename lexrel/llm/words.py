@@ -1,7 +1,7 @@
 """Words and word shingles of whole batches of texts, as numpy arrays.
 
 A word is a run of characters other than space, tab, line feed, vertical tab, form feed
-and carriage return. The functions work on the UTF-8 bytes of many texts at once, so the
+and carriage return, or, on request, of letters, digits and characters outside ASCII. The functions work on the UTF-8 bytes of many texts at once, so the
 cost per word is a few array operations and no Python object is made per word. Words and
 shingles are identified by 64-bit hashes with fixed constants: the same text gives the same
 hashes in every process.
@@ -20,19 +20,19 @@ BLOCK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
-_SEPARATORS = b" \t\n\x0b\x0c\r"
 
 
-def _byte_tables() -> tuple[np.ndarray, np.ndarray]:
-    """A random 64-bit value per byte, with A-Z sharing the values of a-z; the separators."""
+def _byte_values() -> np.ndarray:
+    """A random 64-bit value per byte, with A-Z sharing the values of a-z."""
     values = np.random.RandomState(20111).randint(1, 2**63 - 1, 256, dtype=np.int64).astype(np.uint64)
     values[65:91] = values[97:123]
-    separator = np.zeros(256, bool)
-    separator[list(_SEPARATORS)] = True
-    return values, separator
+    return values
 
 
-_VALUES, _IS_SEPARATOR = _byte_tables()
+_VALUES = _byte_values()
+# The bytes that separate words: white space only, or all of ASCII but letters and digits.
+WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+PUNCTUATION = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 
 
 class _Powers:
@@ -86,13 +86,13 @@ class Words:
         return mix((self.prefix_sums[end] - self.prefix_sums[start]) * down[start])
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, first_row: int = 0) -> Words:
+def words_of(data: np.ndarray, offsets: np.ndarray, first_row: int = 0, separators: np.ndarray = WHITE_SPACE) -> Words:
     """Split texts laid end to end in `data` (text i is offsets[i] to offsets[i + 1])."""
     n = len(data)
     up, _ = _Powers.to(n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_VALUES[data] * up[:n], out=sums[1:])
-    inside = ~_IS_SEPARATOR[data]
+    inside = ~separators[data]
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
     edge[1:] |= ~inside
@@ -107,7 +107,7 @@ def words_of(data: np.ndarray, offsets: np.ndarray, first_row: int = 0) -> Words
     return words
 
 
-def word_blocks(texts: pa.Array) -> Iterator[Words]:
+def word_blocks(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Iterator[Words]:
     """The words of a column of texts, in blocks of about BLOCK_BYTES; null texts are empty."""
     texts = texts.fill_null("").cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -116,7 +116,7 @@ def word_blocks(texts: pa.Array) -> Iterator[Words]:
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, side="right")) - 1)
         last = min(last, len(texts))
-        yield words_of(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], first)
+        yield words_of(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], first, separators)
         first = last
 
 
