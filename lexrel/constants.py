@@ -51,6 +51,8 @@ KEPT_RELATIONS: list[tuple[int, str]] = [
     (80, "r_processus>instr"),
     (119, "r_but"),
 ]
+# Relation type of "is a kind of".
+IS_A = 6
 KEPT_RELATION_IDS: list[int] = [rid for rid, _ in KEPT_RELATIONS]
 
 # The ten relations that get a classifier, in output column order.

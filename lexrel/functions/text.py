@@ -16,6 +16,8 @@ INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # The same number, as a possessive fragment for use inside longer patterns.
 DECIMAL_FRAGMENT = r"[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)"
+# The same, or such a number with an exponent, as in 1.2e-05.
+FLOAT_FRAGMENT = DECIMAL_FRAGMENT + r"(?:[eE][+-]?+[0-9]++)?+"
 # A header line of the word-vector file: two unsigned integers and one space.
 VECTOR_HEADER = r"^[0-9]+ [0-9]+\z"
 # Unicode White_Space characters, trimmed from both ends of a field.

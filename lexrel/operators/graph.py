@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexrel.constants import (
@@ -159,10 +159,14 @@ def pair_relation_matrix(named: DataFrame, relations: Sequence[str]) -> DataFram
     `relations` are declared relation names; the output column of a name is the name with
     `>` written `_`. Giving the list fixes the schema and avoids a pivot-discovery job.
     """
+    return _relation_counts(named, relations)
+
+
+def _relation_counts(named: DataFrame, relations: Sequence[str], *more: Column) -> DataFrame:
     counts = [
         F.count_if(F.col("relation_type_name") == F.lit(r)).alias(column_name(r)) for r in relations
     ]
-    return named.groupBy("source_name", "destination_name").agg(*counts)
+    return named.groupBy("source_name", "destination_name").agg(*counts, *more)
 
 
 def label_by_weight(
@@ -188,6 +192,11 @@ def label_by_weight(
     )
 
 
-def expand_to_edges(named: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Edge-grain copy of the matrix: a pair with n named edges gives n identical rows."""
-    return named.select("source_name", "destination_name").join(matrix, ["source_name", "destination_name"])
+def expand_to_edges(named: DataFrame, relations: Sequence[str]) -> DataFrame:
+    """Edge-grain copy of the pair matrix: a pair with n named edges gives n identical rows.
+
+    The rows are repeated after the aggregation, so the named edges are computed once.
+    """
+    edges = F.count(F.lit(1)).alias("_edges")
+    counted = _relation_counts(named, relations, edges)
+    return counted.withColumn("_edge", F.explode(F.sequence(F.lit(1).cast("bigint"), "_edges"))).drop("_edge", "_edges")

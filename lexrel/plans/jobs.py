@@ -96,10 +96,20 @@ def write_checked_export(relation_type_lines: DataFrame, dump_lines: DataFrame,
     Filtering and joining the typed columns of this written table keeps later plans
     small: filters on the parsed columns are not pushed back into the parse expressions.
     """
-    spark = dump_lines.sparkSession
     checked = checked_export(relation_type_lines).withColumn("table_name", F.lit(RELATION_TYPE_LINES)).unionByName(
         checked_export(dump_lines).withColumn("table_name", F.lit(DUMP_LINES))
     )
+    return _write_checked(checked, out)
+
+
+def write_mixed_export(lines: DataFrame, out: str) -> DataFrame:
+    """`write_checked_export` for one table with all kinds of lines, in any order."""
+    table = F.when(F.col("kind") == RELATION_TYPE, RELATION_TYPE_LINES).otherwise(DUMP_LINES)
+    return _write_checked(checked_export(lines).withColumn("table_name", table), out)
+
+
+def _write_checked(checked: DataFrame, out: str) -> DataFrame:
+    spark = checked.sparkSession
     checked = _with_status(checked)
     # The parser's fused code is too large for the JIT; see lexrel.session.
     with scoped_conf(spark, codegen_conf(spark)):
@@ -208,8 +218,7 @@ def pairs_from_named(
     train_percent: int = TRAIN_PERCENT,
 ) -> DataFrame:
     """Pair matrix of named edges (one count per relation) with a train/test `split`."""
-    matrix = pair_relation_matrix(named, relations)
-    rows = expand_to_edges(named, matrix) if grain == "edge" else matrix
+    rows = expand_to_edges(named, relations) if grain == "edge" else pair_relation_matrix(named, relations)
     if method == "hash":
         return assign_hash_split(rows, str(seed), train_percent)
     return split_random(rows, train_percent / 100.0, seed, column="split")

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from lexrel.constants import (
     EDGE_WEIGHT_CUT,
+    IS_A,
     KEPT_NODE_TYPES,
     MODELLED_RELATIONS,
     PROFILED_RELATIONS,
     column_name,
 )
-from lexrel.operators import classify, features, graph, graph_stats, labels, profile, vector_stats
+from lexrel.operators import classify, cycles, features, graph, graph_stats, labels, profile, vector_stats
 from lexrel.plans import jobs, stages
 from lexrel.session import new_output_dir
 from lexrel.sources import export, pair_files, tables, word_vectors
@@ -343,6 +344,13 @@ def inverse_relation_agreement(spark: SparkSession, tables_dir: str) -> DataFram
     return graph_stats.inverse_relation_agreement(_matrix(spark, tables_dir))
 
 
+def taxonomy_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nodes that are their own ancestors through strong is-a edges, by loop: node_id, group_id
+    (its smallest node), group_nodes."""
+    is_a = graph.filter_edges_by_type(strong_edges(spark, tables_dir), [IS_A])
+    return cycles.loop_groups(is_a)
+
+
 # ---------------------------------------------------------------- word-vector reports
 
 

@@ -9,16 +9,24 @@ declare the schema and stop on a line that does not parse, instead of returning
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
-from lexrel.constants import PROFILED_RELATIONS
+from lexrel.constants import KEPT_RELATIONS, PCA_COMPONENTS, PROFILED_RELATIONS, column_name
+from lexrel.functions.text import apply_on_error, first_reason
 from lexrel.operators.features import FEATURE_COLUMNS
 from lexrel.operators.labels import PAIR_KEY
 
+# Field names of the published feature files: relations as declared, and both terms' vectors.
+DECLARED_NAMES = {column_name(name): name for _, name in KEPT_RELATIONS}
+PUBLISHED_FEATURES = dict(zip(FEATURE_COLUMNS, ["sourceFeatures", "destinationFeatures"]))
+
 # A null is written as the single character U+2400 (SYMBOL FOR NULL), so an empty string
 # and a null stay distinct through a CSV round trip. (The CSV parser reserves U+0000, and
 # an empty field cannot tell the two apart.) A text that starts with this character gets
@@ -146,6 +154,46 @@ def read_features_json(
     return df.select(*PAIR_KEY, *labels, "split", *FEATURE_COLUMNS)
 
 
+def write_published_features(df: DataFrame, path: str) -> None:
+    """Write feature records in the layout of the published files: JSON lines, one folder per split.
+
+    Labels are texts under the relations' declared names, and each term's features are a vector as
+    MLlib writes it, `{"type":1,"values":[...]}`. A null label is left out.
+    """
+    labels = [F.col(r).cast("string").alias(DECLARED_NAMES[r]) for r in PROFILED_RELATIONS]
+    vectors = [array_to_vector(own).alias(published) for own, published in PUBLISHED_FEATURES.items()]
+    df.select(*PAIR_KEY, *labels, *vectors, "split").write.partitionBy("split").json(path)
+
+
+def read_published_features(spark: SparkSession, path: str, size: int = PCA_COMPONENTS) -> DataFrame:
+    """Read feature files in the published layout by field name, as `read_features_json` does its own.
+
+    Labels may be missing or null. Any line that is not a record with two terms, whole numbers as
+    labels and two vectors of `size` numbers stops the read with an error.
+    """
+    vector = StructType([StructField("type", IntegerType()), StructField("values", ArrayType(DoubleType()))])
+    fields = [StructField(c, StringType()) for c in (*PAIR_KEY, *(DECLARED_NAMES[r] for r in PROFILED_RELATIONS))]
+    fields += [StructField(c, vector) for c in PUBLISHED_FEATURES.values()]
+    lines = spark.read.schema("value string, split string").option("lineSep", "\n").text(path)
+    record = F.from_json("value", StructType(fields)).alias("record")
+    # The line number depends on the task, which keeps the parse from being repeated in the check below.
+    parsed = lines.select(F.monotonically_increasing_id().alias("line_no"), "value", "split", record)
+    label = {r: F.col("record").getField(DECLARED_NAMES[r]) for r in PROFILED_RELATIONS}
+    good = [F.rtrim("value").endswith("}"), *(F.col(f"record.{c}").isNotNull() for c in PAIR_KEY)]
+    good += [text.isNull() | text.try_cast("int").isNotNull() for text in label.values()]
+    for name in PUBLISHED_FEATURES.values():
+        values = F.col(f"record.{name}.values")
+        good.append((F.col(f"record.{name}.type") == 1) & (F.size(values) == size) & F.forall(values, lambda v: v.isNotNull()))
+    reason = first_reason((reduce(and_, good), "not a feature record"))
+    checked = apply_on_error(parsed.withColumn("reason", reason), "fail")
+    return checked.select(
+        *[F.col(f"record.{c}").alias(c) for c in PAIR_KEY],
+        *[text.try_cast("int").alias(r) for r, text in label.items()],
+        "split",
+        *[F.col(f"record.{published}.values").alias(own) for own, published in PUBLISHED_FEATURES.items()],
+    )
+
+
 def write_predictions_csv(df: DataFrame, path: str, single_file: bool = True, mode: str = "errorifexists") -> None:
     """Write labels and predictions as header CSV (one part file by default)."""
     _writer(_marked(df), single_file, mode).options(**CSV_WRITE_OPTIONS).csv(path)

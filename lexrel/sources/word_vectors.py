@@ -36,9 +36,9 @@ def first_token(value: Column) -> Column:
     return F.substring_index(value, " ", 1)
 
 
-def vector_shape(dim: int = VECTOR_DIM) -> str:
+def vector_shape(dim: int = VECTOR_DIM, number: str = DECIMAL_FRAGMENT) -> str:
     """Pattern of a valid (right-trimmed) vector line: a word, then `dim` numbers."""
-    return rf"^[^ ]*+(?: {DECIMAL_FRAGMENT}){{{dim}}}\z"
+    return rf"^[^ ]*+(?: {number}){{{dim}}}\z"
 
 
 def vector_fields(value: Column, dim: int = VECTOR_DIM) -> dict[str, Column]:
@@ -60,9 +60,11 @@ def vector_fields(value: Column, dim: int = VECTOR_DIM) -> dict[str, Column]:
     }
 
 
-def checked_vector_lines(lines: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
+def checked_vector_lines(lines: DataFrame, dim: int = VECTOR_DIM, number: str = DECIMAL_FRAGMENT) -> DataFrame:
     """Every non-header line: line_no, value, word, numbers, vector and reason (null when good).
 
+    `number` is the pattern of a number; `FLOAT_FRAGMENT` allows exponents.
+
     Tokens and the validity check are materialised once per line before the vector is
     built from them.
     """
@@ -73,7 +75,7 @@ def checked_vector_lines(lines: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
         "value",
         first_token(value).alias("word"),
         F.split(trimmed, " ", -1).alias("_tokens"),
-        trimmed.rlike(vector_shape(dim)).alias("_valid"),
+        trimmed.rlike(vector_shape(dim, number)).alias("_valid"),
     )
     return step.select(
         "line_no",

@@ -122,7 +122,7 @@ def test_surviving_edges_and_pair_matrix(spark, tables, scratch):
         ("chat", "maison"): (0, 0, 1),
         ("chat", "queue"): (1, 0, 0),
     }
-    assert graph.expand_to_edges(named, matrix).count() == 5
+    assert graph.expand_to_edges(named, ["r_has_part", "r_isa", "r_lieu"]).count() == 5
     strong = graph.named_edges(rt, nodes, edges, vocab, graph.node_type_dimension(spark), cut=50)
     assert {(r.source_name, r.destination_name) for r in strong.collect()} == {("animal", "queue"), ("chat", "animal")}
 
