@@ -19,13 +19,14 @@ from pyspark.ml.classification import (
     LinearSVC,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexrel.constants import LEARNER_TAGS, MODELLED_RELATIONS
+from lexrel.constants import LEARNER_TAGS, MODELLED_RELATIONS, SPLIT_SEED
 from lexrel.operators.features import FEATURE_COLUMNS
-from lexrel.operators.labels import PAIR_KEY, clamp_label
+from lexrel.operators.labels import PAIR_KEY, clamp_label, hash_bucket
 
 MODEL_SEED = 1
 
@@ -115,6 +116,23 @@ def predict_relation(df: DataFrame, model, relation: str, tag: str | None) -> Da
     return model.transform(df)
 
 
+def support_column(relation: str) -> str:
+    return f"{relation}_support"
+
+
+def add_support(df: DataFrame, models: Mapping[str, Any]) -> DataFrame:
+    """Append each model's support (0 to 1) for its relation as `<relation>_support`."""
+    for relation, model in models.items():
+        out = support_column(relation)
+        if isinstance(model, ConstantModel):
+            df = df.withColumn(out, F.lit(model.value))
+            continue
+        model = model.copy()
+        model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(out)
+        df = model.transform(df).withColumn(out, F.get(vector_to_array(out), F.lit(1)))
+    return df
+
+
 def fit_many(
     train: DataFrame,
     jobs: Sequence[tuple[str, str]],
@@ -314,3 +332,46 @@ def learning_report(
         "train_positive_rate",
         "test_positive_rate",
     )
+
+
+def area_under_curve(scored: DataFrame, label: str, score: str) -> float | None:
+    """The chance that a positive row scores above a negative one, ties counting half.
+
+    Null unless both labels occur. Rows are sorted by score on the cluster, not on the driver.
+    """
+    if scored.agg(F.count_distinct(label)).first()[0] < 2:
+        return None
+    # Without bins, the curve has a point for every score that occurs.
+    return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, numBins=0).evaluate(scored)
+
+
+def unseen_term_evaluation(
+    features: DataFrame, relations: Sequence[str] = MODELLED_RELATIONS, seed: int = SPLIT_SEED, parallelism: int = 4
+) -> DataFrame:
+    """How well forests rank pairs of words they never saw: row counts and area under the curve.
+
+    Terms are split in halves by a seeded hash. A forest is fitted on the pairs with both terms
+    in the one half and scores those with both in the other; mixed pairs are not used. Rows
+    without a relation's label are left out for that relation.
+    """
+    known = [hash_bucket(str(seed), c) < 50 for c in PAIR_KEY]
+    split = F.when(known[0] & known[1], "train").when(~known[0] & ~known[1], "test")
+    rows = features.withColumn("split", split).filter("split is not null").persist()
+
+    def evaluate(relation: str) -> tuple:
+        frame = model_frame(rows, [relation])
+        train, test = frame.filter("split = 'train'"), frame.filter("split = 'test'")
+        counts = [train_label_counts(side, [relation])[relation] for side in (train, test)]
+        area = None
+        if counts[0][1]:
+            model = fit_relation(train, relation, "RF", counts=counts[0])
+            area = area_under_curve(add_support(test, {relation: model}), label_column(relation), support_column(relation))
+        return relation, counts[0][1], counts[0][0], counts[1][1], counts[1][0], area
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            found = list(pool.map(evaluate, relations))
+    finally:
+        rows.unpersist()
+    columns = "relation string, train_rows bigint, train_positives bigint, test_rows bigint, test_positives bigint, auc double"
+    return features.sparkSession.createDataFrame(found, columns)

@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import PCAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,15 +30,24 @@ from lexrel.constants import (
     VECTOR_DIM,
     column_name,
 )
-from lexrel.operators.classify import classify_relations, label_column, model_frame, prediction_column
-from lexrel.operators.features import build_pair_features, fit_pca, reduce_vectors
+from lexrel.operators.classify import (
+    ConstantModel,
+    add_support,
+    classify_relations,
+    fit_many,
+    label_column,
+    model_frame,
+    prediction_column,
+    support_column,
+)
+from lexrel.operators.features import FEATURE_COLUMNS, attach_vectors, build_pair_features, fit_pca, reduce_vectors
 from lexrel.operators.graph import (
     expand_to_edges,
     named_edges,
     node_type_dimension,
     pair_relation_matrix,
 )
-from lexrel.operators.labels import assign_hash_split, split_random
+from lexrel.operators.labels import PAIR_KEY, assign_hash_split, split_random
 from lexrel.session import codegen_conf, scoped_conf
 from lexrel.sources.export import EDGE, EDGE_COLUMNS, NODE, NODE_COLUMNS, RELATION_TYPE, checked_export
 from lexrel.sources.pair_files import (
@@ -296,6 +306,49 @@ def train_and_predict(
     return read_predictions_csv(spark, out, prediction_schema(relations, learners, tag_columns))
 
 
+def saved_forests(
+    features: DataFrame, path: str, relations: Sequence[str] = MODELLED_RELATIONS, parallelism: int = 4
+) -> dict[str, Any]:
+    """One forest per relation from the folder `path`; fitted on the train rows if it is not there yet.
+
+    A relation whose label has a single class is kept as that class.
+    """
+    spark = features.sparkSession
+
+    def write(own: str) -> None:
+        train = model_frame(features, relations).filter(F.col("split") == "train").persist()
+        try:
+            models = fit_many(train, [(r, "RF") for r in relations], parallelism=parallelism)
+        finally:
+            train.unpersist()
+        constant = [(r, m.value) for (r, _), m in models.items() if isinstance(m, ConstantModel)]
+        spark.createDataFrame(constant, "relation string, value double").write.parquet(f"{own}/constant")
+        for (relation, _), model in models.items():
+            if not isinstance(model, ConstantModel):
+                model.save(f"{own}/{relation}")
+
+    write_once(spark, path, write)
+    constant = {row.relation: ConstantModel(row.value) for row in spark.read.parquet(f"{path}/constant").collect()}
+    return {r: constant.get(r) or RandomForestClassificationModel.load(f"{path}/{r}") for r in relations}
+
+
+def suggest_relations(features: DataFrame, new_pairs: DataFrame, reduced: DataFrame, models: Mapping[str, Any]) -> DataFrame:
+    """Every model's support for its relation, for test pairs (with labels) and for new ones.
+
+    One row per pair and relation: terms, relation, origin (test or new), label, score and
+    prediction. New pairs with a term that has no vector are left out.
+    """
+    test = model_frame(features.filter(F.col("split") == "test"), list(models))
+    new = attach_vectors(new_pairs, reduced, "reduced", FEATURE_COLUMNS)
+    new = new.withColumns({r: F.lit(0) for r in models}).withColumn("split", F.lit("new"))
+    scored = add_support(test.unionByName(model_frame(new, list(models))), models)
+    label = {r: F.when(F.col("split") == "test", F.col(label_column(r))) for r in models}
+    each = [F.struct(F.lit(r).alias("relation"), label[r].alias("label"), F.col(support_column(r)).alias("score")) for r in models]
+    long = scored.select(*PAIR_KEY, F.col("split").alias("origin"), F.explode(F.array(*each)).alias("found"))
+    prediction = (F.col("found.score") > 0.5).cast("double").alias("prediction")
+    return long.select(*PAIR_KEY, "found.relation", "origin", "found.label", "found.score", prediction)
+
+
 def dump_to_predictions(
     relation_type_lines: DataFrame,
     dump_lines: DataFrame,

@@ -16,6 +16,7 @@ from lexrel.constants import (
     EDGE_WEIGHT_CUT,
     IS_A,
     KEPT_NODE_TYPES,
+    KEPT_RELATION_IDS,
     MODELLED_RELATIONS,
     PROFILED_RELATIONS,
     column_name,
@@ -601,13 +602,44 @@ def dump_to_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.dump_to_predictions(rt_lines, dump, vec, stages.run_dir(spark, tables_dir, "dump-to-predictions", names))
 
 
+def unseen_term_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each modelled relation is predicted for pairs of words that the model never saw."""
+    return classify.unseen_term_evaluation(_features(spark, tables_dir))
+
+
+def suggest_new_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of the modelled relations for pairs that only other relations link, and for test pairs."""
+    rt, nodes, edges = _parsed(spark, tables_dir)
+    vocabulary, types = _vocabulary(spark, tables_dir), graph.node_type_dimension(spark)
+    others = [row.id for row in rt.select("id").distinct().collect() if row.id not in KEPT_RELATION_IDS]
+    linked = graph.named_edges(rt, nodes, edges, vocabulary, types, relation_ids=others).select(*labels.PAIR_KEY).distinct()
+    pairs = build_pair_dataset(spark, tables_dir)
+    reduced = stages.reduced_vectors(spark, tables_dir)
+    out = stages.run_dir(spark, tables_dir, "suggestions", [tables.RELATION_TYPE_LINES, tables.DUMP_LINES, tables.VECTOR_LINES])
+    feats = jobs.build_features(pairs, reduced, f"{out}/features")
+    models = jobs.saved_forests(feats, f"{out}/models")
+    return jobs.suggest_relations(feats, linked.join(pairs, labels.PAIR_KEY, "left_anti"), reduced, models)
+
+
+def score_pairs_with_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The relations predicted for each test pair that arrives, from forests fitted by the first call only."""
+    out = stages.stream_dir(spark, tables_dir, "scored-pairs", tables.PAIR_DATASET)
+    jobs.write_once(spark, f"{out}/vectors", lambda path: stages.reduced_vectors(spark, tables_dir).write.parquet(path))
+    models = stages.relation_forests(spark, tables_dir, f"{out}/models")
+    pairs = spark.readStream.schema(_pairs(spark, tables_dir).schema).parquet(tables.table_glob(tables_dir, tables.PAIR_DATASET))
+    asked = pairs.filter(F.col("split") == "test").select(*labels.PAIR_KEY)
+    query = ingest.start_pair_scoring(asked, spark.read.parquet(f"{out}/vectors"), models, f"{out}/answers", f"{out}/checkpoint")
+    query.awaitTermination()
+    return spark.read.schema(ingest.ANSWER_SCHEMA).parquet(f"{out}/answers")
+
+
 # ---------------------------------------------------------------- streaming ingest
 
 
 def stream_dump_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the export's line files as a stream into node and edge tables; a call after a stop
     goes on where the stream was."""
-    out = stages.run_dir(spark, tables_dir, "dump-stream", [tables.DUMP_LINES])
+    out = stages.stream_dir(spark, tables_dir, "dump-stream", tables.DUMP_LINES)
     query = ingest.start_dump_ingest(
         spark, tables.table_glob(tables_dir, tables.DUMP_LINES), f"{out}/tables", f"{out}/checkpoint"
     )
@@ -618,7 +650,7 @@ def stream_dump_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_word_vector_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the word-vector line files as a stream into a one-vector-per-word table; a call
     after a stop goes on where the stream was."""
-    out = stages.run_dir(spark, tables_dir, "vector-stream", [tables.VECTOR_LINES])
+    out = stages.stream_dir(spark, tables_dir, "vector-stream", tables.VECTOR_LINES)
     queries = ingest.start_word_vector_ingest(
         spark, tables.table_glob(tables_dir, tables.VECTOR_LINES), f"{out}/tables", f"{out}/checkpoint"
     )

@@ -64,6 +64,18 @@ def run_dir(spark: SparkSession, tables_dir: str, label: str, names: Sequence[st
     return _stage_dir(spark, f"{label}-{settings}", [_table_path(tables_dir, name) for name in names])
 
 
+def stream_dir(spark: SparkSession, tables_dir: str, label: str, name: str) -> str:
+    """The folder of a stream over files of the named table: the same one when files arrive, so that
+    the stream goes on after those it has read."""
+    settings = _digest([_table_path(tables_dir, name), DEFAULT_PARAMS, PCA_COMPONENTS])
+    return f"{work_root(spark)}/lexrel-stage-v{STAGE_LAYOUT}-{label}-{settings}"
+
+
+def relation_forests(spark: SparkSession, tables_dir: str, path: str) -> dict[str, Any]:
+    """One forest per modelled relation, fitted on the published train pairs once and kept in `path`."""
+    return jobs.saved_forests(feature_records(spark, tables_dir), path)
+
+
 def _table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
