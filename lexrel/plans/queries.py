@@ -21,7 +21,7 @@ from lexrel.constants import (
     PROFILED_RELATIONS,
     column_name,
 )
-from lexrel.operators import classify, cycles, features, graph, graph_stats, labels, profile, vector_stats
+from lexrel.operators import classify, cycles, features, graph, graph_stats, labels, neighbours, profile, vector_stats
 from lexrel.plans import jobs, stages
 from lexrel.session import new_output_dir
 from lexrel.sources import export, pair_files, tables, word_vectors
@@ -375,6 +375,11 @@ def relation_vector_similarity(spark: SparkSession, tables_dir: str) -> DataFram
     return vector_stats.relation_vector_similarity(_pairs(spark, tables_dir), _word_vectors(spark, tables_dir))
 
 
+def nearest_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten closest words by meaning of every word of the vector file."""
+    return neighbours.nearest_words(_word_vectors(spark, tables_dir).select("word", "vector"))
+
+
 # ---------------------------------------------------------------- published pair set
 
 
