@@ -18,8 +18,10 @@ RANGE_BYTES = 1 << 20
 FAN_OUT = 64
 
 
-def warc_records(pages: DataFrame, pages_per_file: int = 1000) -> DataFrame:
-    """Pages (page_id, url, html) as WARC response records: file, offset, record.
+def warc_records(pages: DataFrame, pages_per_file: int = 1000, date: str = "2027-01-01T00:00:00Z") -> DataFrame:
+    """Pages (page_id, url, html) as WARC resource records: file, offset, record.
+
+    `date` is the time of capture. The record id depends on the page's id and url.
 
     A file holds the pages of `pages_per_file` neighbouring ids in the order of ids; null urls
     and pages are written as empty. Pages without an id are dealt by their content over files -1,
@@ -27,8 +29,11 @@ def warc_records(pages: DataFrame, pages_per_file: int = 1000) -> DataFrame:
     """
     loose_files = max(1, -(-pages.filter(F.col("page_id").isNull()).count() // pages_per_file))
     html, url = (F.coalesce(F.col(c), F.lit("")) for c in ("html", "url"))
+    own_id = F.md5(F.concat_ws(" ", F.col("page_id").cast("string"), url))
+    own_id = F.regexp_replace(own_id, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
     head = F.concat(
-        F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Target-URI: "), url,
+        F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:"), own_id,
+        F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), url,
         F.lit("\r\nContent-Length: "), F.octet_length(html).cast("string"), F.lit("\r\n\r\n"),
     )
     records = pages.select(
