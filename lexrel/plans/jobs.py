@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from lexrel.constants import (
     EDGE_WEIGHT_CUT,
+    KEPT_RELATION_IDS,
     KEPT_RELATIONS,
     LEARNER_TAGS,
     MODELLED_RELATIONS,
@@ -43,11 +44,15 @@ from lexrel.operators.classify import (
 from lexrel.operators.features import FEATURE_COLUMNS, attach_vectors, build_pair_features, fit_pca, reduce_vectors
 from lexrel.operators.graph import (
     expand_to_edges,
+    filter_edges_by_weight,
+    name_relation_types,
     named_edges,
     node_type_dimension,
     pair_relation_matrix,
+    usable_nodes,
 )
 from lexrel.operators.labels import PAIR_KEY, assign_hash_split, split_random
+from lexrel.operators.refresh import line_changes, named_edge_changes, pair_counts, repeated, signed, updated_counts
 from lexrel.session import codegen_conf, scoped_conf
 from lexrel.sources.export import EDGE, EDGE_COLUMNS, NODE, NODE_COLUMNS, RELATION_TYPE, checked_export
 from lexrel.sources.pair_files import (
@@ -234,6 +239,51 @@ def pairs_from_named(
     return split_random(rows, train_percent / 100.0, seed, column="split")
 
 
+def store_pair_counts(
+    relation_type_lines: DataFrame, dump_lines: DataFrame, vector_lines: DataFrame, out: str
+) -> DataFrame:
+    """Edge counts per pair for the 20 kept relations, written to `out` with the parsed tables
+    that `refresh_pair_counts` needs later."""
+    spark = dump_lines.sparkSession
+    named = build_named_edges(relation_type_lines, dump_lines, vector_lines, out).withColumn("times", F.lit(1))
+    write_once(spark, f"{out}/counts", lambda path: pair_counts(named, KEPT_NAMES).write.parquet(path))
+    return spark.read.parquet(f"{out}/counts")
+
+
+def refresh_pair_counts(
+    relation_type_lines: DataFrame, old_lines: DataFrame, new_lines: DataFrame, stored: str, out: str
+) -> DataFrame:
+    """Turn the counts that `store_pair_counts` left in `stored` into those of a new release.
+
+    The relation types and the vocabulary are those of the stored release. Only changed lines are
+    parsed, and only edges that changed or lie at a changed node are named. The counts are
+    written to `out`, each pair with what happened to it (`change`).
+    """
+    spark = new_lines.sparkSession
+    write_once(spark, f"{out}/lines", lambda path: line_changes(old_lines, new_lines).write.parquet(path))
+    lines = spark.read.parquet(f"{out}/lines")
+    for name, part in (("came", "times > 0"), ("went", "times < 0")):
+        write_checked_export(relation_type_lines, repeated(lines.filter(part)), f"{out}/{name}")
+    relation_types, nodes, edges = read_graph_tables(spark, f"{stored}/export")
+    (_, new_nodes, new_edges), (_, old_nodes, old_edges) = (read_graph_tables(spark, f"{out}/{n}") for n in ("came", "went"))
+    vocabulary = spark.read.parquet(f"{stored}/vector_lines").select("word")
+    kept_types = relation_types.filter(F.col("id").isin(KEPT_RELATION_IDS))
+
+    def usable(rows: DataFrame) -> DataFrame:
+        return usable_nodes(rows, vocabulary, node_type_dimension(spark))
+
+    def strong(rows: DataFrame) -> DataFrame:
+        return name_relation_types(filter_edges_by_weight(rows), kept_types)
+
+    changes = named_edge_changes(
+        strong(edges), usable(nodes), strong(signed(new_edges, old_edges)), usable(signed(new_nodes, old_nodes))
+    )
+    counts = spark.read.parquet(f"{stored}/counts")
+    updated = updated_counts(counts, pair_counts(changes, KEPT_NAMES), KEPT_NAMES)
+    write_once(spark, f"{out}/counts", lambda path: updated.write.parquet(path))
+    return spark.read.parquet(f"{out}/counts")
+
+
 def parse_vectors_stage(vector_lines: DataFrame, work_dir: str, dim: int = VECTOR_DIM) -> DataFrame:
     """Valid vector lines (line_no, word, vector) from the parsed vector table under `work_dir`;
     rejected lines stay in that table as its quarantine."""

@@ -21,9 +21,21 @@ from lexrel.constants import (
     PROFILED_RELATIONS,
     column_name,
 )
-from lexrel.operators import classify, cycles, features, graph, graph_stats, labels, neighbours, profile, vector_stats
+from lexrel.operators import (
+    classify,
+    cycles,
+    facts,
+    features,
+    graph,
+    graph_stats,
+    labels,
+    neighbours,
+    phrases,
+    profile,
+    vector_stats,
+)
 from lexrel.plans import jobs, stages
-from lexrel.session import new_output_dir
+from lexrel.session import materialize, new_output_dir
 from lexrel.sources import export, pair_files, tables, word_vectors
 from lexrel.streaming import ingest
 
@@ -352,6 +364,22 @@ def taxonomy_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cycles.loop_groups(is_a)
 
 
+def infer_inherited_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten strongest facts that each term should inherit from what it is a kind of."""
+    known = facts.weighted_facts(_named(spark, tables_dir, cut=None))
+    return facts.inherited_facts(materialize(known, new_output_dir(spark, "facts")))
+
+
+def balanced_relation_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linked pairs of each modelled relation and as many pairs that nothing links, to learn from."""
+    rt, nodes, edges = _parsed(spark, tables_dir)
+    vocabulary, types = _vocabulary(spark, tables_dir), graph.node_type_dimension(spark)
+    positives = facts.weighted_facts(graph.named_edges(rt, nodes, edges, vocabulary, types)).drop("weight")
+    links = graph.name_endpoints(edges, graph.usable_nodes(nodes, vocabulary, types)).select(*labels.PAIR_KEY).distinct()
+    out = new_output_dir(spark, "balanced-samples")
+    return facts.balanced_samples(materialize(positives, f"{out}/facts"), materialize(links, f"{out}/links"))
+
+
 # ---------------------------------------------------------------- word-vector reports
 
 
@@ -490,6 +518,18 @@ def build_pair_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _features(spark, tables_dir)
 
 
+def phrase_pair_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature records of strong pairs with a phrase or word sense, whose vector is the mean of its
+    words' vectors; written as JSON lines per split."""
+    named = _named(spark, tables_dir, use_vocabulary=False)
+    out = new_output_dir(spark, "phrase-features")
+    named = materialize(named.select(*labels.PAIR_KEY, "relation_type_name"), f"{out}/named")
+    terms = named.select(F.explode(F.array(*labels.PAIR_KEY)).alias("name"))
+    vectors = materialize(phrases.term_vectors(terms, stages.reduced_vectors(spark, tables_dir)), f"{out}/vectors")
+    pair_files.write_features_json(phrases.phrase_pair_features(named, vectors), f"{out}/features")
+    return pair_files.read_features_json(spark, f"{out}/features", MODELLED_RELATIONS)
+
+
 def feature_records_json_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature records written as JSON lines per split and read back."""
     return _features(spark, tables_dir)
