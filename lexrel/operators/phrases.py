@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from unicodedata import normalize
+
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -20,7 +21,7 @@ WORD = r"[\p{L}\p{Nd}]+"
 @F.arrow_udf(StringType())
 def composed(texts: pa.Array) -> pa.Array:
     """Texts in Unicode form NFC, for which Spark has no function."""
-    return pc.utf8_normalize(texts, form="NFC")
+    return pa.array([None if text is None else normalize("NFC", text) for text in texts.to_pylist()], pa.string())
 
 
 def term_vectors(terms: DataFrame, reduced: DataFrame, size: int = PCA_COMPONENTS) -> DataFrame:
