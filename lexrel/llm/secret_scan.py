@@ -160,12 +160,16 @@ def scan_report(found: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
 
 def redact(found: DataFrame) -> DataFrame:
-    """The documents with every span found replaced by REDACTED; n_chars follows the text."""
+    """The documents with every secret found replaced by REDACTED; n_chars follows the text.
+
+    Of `token = "..."` only the value goes; the name and the quotes stay.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
 
     def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        out = F.when(span["start"] >= state["at"], F.concat(state["out"], gap, F.lit(REDACTED))).otherwise(state["out"])
+        start = span["end"] - F.length(span["value"])
+        gap = F.substring(text, state["at"] + 1, start - state["at"])
+        out = F.when(start >= state["at"], F.concat(state["out"], gap, F.lit(REDACTED))).otherwise(state["out"])
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
 
     clean = F.aggregate(

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexrel.llm.storage import saved
 from lexrel.llm.words import Words, word_blocks
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, PERSON, LEARNED = range(8)
@@ -42,10 +43,11 @@ STEM_BYTES = range(4, 11)
 FIT_DOCUMENTS = 8_000
 # A stem must be so many times likelier among toxic documents, in log odds, and so unlikely to
 # be so by chance: (log of) the chance that only toxic documents among those labelled have it.
+# With some 100,000 stems to test, one would pass by chance at 11.5.
 MIN_WEIGHT = 3.0
-MIN_SURPRISE = 18.0
-# Share of toxic documents that must have a stem; words of a single text and its copies don't.
-MIN_SHARE = 0.03
+MIN_SURPRISE = 12.0
+# The most that a learned stem weighs: enough alone, too little once it is negated or reported.
+MAX_WEIGHT = 6.0
 # Below the limit of a toxic document alone or with a target and a negation or report, above it
 # with a target only.
 GIVEN_WEIGHT = 3.6
@@ -76,10 +78,10 @@ AIMED = Transducer(
 NEGATED = Transducer(
     {(s, NEGATION): (1, 0.0) for s in range(4)}
     | {(s, c): ((s + 1) % 4, 0.0) for s in (1, 2, 3) for c in (OTHER, TARGET, PERSON, REPORT)}
-    | {(s, c): (0, -0.35) for s in (1, 2, 3) for c in (INSULT, THREAT, LEARNED)}
+    | {(s, c): (0, -0.6) for s in (1, 2, 3) for c in (INSULT, THREAT, LEARNED)}
 )
 # State 1: the clause reports what somebody said.
-REPORTED = Transducer({(0, REPORT): (1, 0.0)} | {(1, c): (1, -0.3) for c in (INSULT, THREAT, LEARNED)})
+REPORTED = Transducer({(0, REPORT): (1, 0.0)} | {(1, c): (1, -0.55) for c in (INSULT, THREAT, LEARNED)})
 GRAMMAR = (AIMED, NEGATED, REPORTED)
 
 
@@ -139,15 +141,31 @@ def _given() -> dict[int, tuple[int, int, float]]:
     return {hash_of(w): (len(w.encode()), kind, GIVEN_WEIGHT) for kind, ws in lists for w in ws}
 
 
+def _one_of_each(rows: DataFrame, id_col: str) -> DataFrame:
+    """(text, label) of `rows` with a single row of each group of copies with the same label.
+
+    `words` must be a stored column: computed on the fly, a text would be split again for each word.
+    Copies have most three-word runs in common, so nearly always the run of the smallest or of the
+    largest hash too.
+    """
+    runs = F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2)))
+    marks = rows.select(id_col, "label", runs.alias("runs")).select(
+        id_col, "label", F.array_min("runs").alias("low"), F.array_max("runs").alias("high")
+    )
+    first = marks.groupBy("label", "low").agg(F.min(F.struct(id_col, "high")).alias("first"))
+    kept = first.groupBy("label", "first.high").agg(F.min(f"first.{id_col}").alias(id_col))
+    return rows.join(kept.select(id_col), id_col, "left_semi").select("text", "label")
+
+
 def learn_lexicon(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", limit: int = FIT_DOCUMENTS) -> Lexicon:
     """The given stems and those found far more often in toxic documents.
 
-    `labels` has (id, label 0 or 1); at most `limit` of its rows are used, chosen by id. Of
-    stems that begin alike, the shortest that is toxic stays.
+    `labels` has (id, label 0 or 1); at most `limit` of its rows are used, chosen by id. Copies of
+    a text count once, or all its words would seem typical. Of stems that begin alike, the
+    shortest that is toxic stays.
     """
     chosen = labels.filter(F.col("label").isNotNull() & F.col(id_col).isNotNull()).select(id_col, "label")
     chosen = chosen.orderBy(F.xxhash64(id_col), id_col).limit(limit)
-    toxic, clean = chosen.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
 
     def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each block of documents: stem, its bytes, the stem one byte shorter, counts."""
@@ -169,7 +187,11 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id
                     arrays = (stem[first].view(np.int64), np.full(len(first), n), shorter[first].view(np.int64), *counts)
                     yield pa.record_batch([pa.array(a, pa.int64()) for a in arrays], ["stem", "bytes", "shorter", "toxic", "clean"])
 
-    rows = documents.join(F.broadcast(chosen), id_col).select(F.col("text").cast("string"), F.col("label").cast("long"))
+    texts = documents.select(id_col, F.col("text").cast("string").alias("text"))
+    labelled = texts.join(F.broadcast(chosen), id_col).select(id_col, "text", F.col("label").cast("long").alias("label"))
+    labelled = labelled.withColumn("words", F.split(F.lower("text"), r"\s+"))
+    rows = saved(_one_of_each(saved(labelled, "labelled-texts"), id_col), "distinct-texts")
+    toxic, clean = rows.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     counts = rows.mapInArrow(beginnings, "stem long, bytes long, shorter long, toxic long, clean long")
     chance = -log(max(toxic, 1) / max(toxic + clean, 1)) if toxic else 0.0
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
@@ -177,13 +199,12 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id
         counts.groupBy("stem", "bytes", "shorter")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .withColumn("weight", weight)
-        .filter(F.col("toxic") >= MIN_SHARE * toxic)
         .filter((F.col("weight") >= MIN_WEIGHT) & (F.col("toxic") * chance - F.col("clean") * MIN_WEIGHT >= MIN_SURPRISE))
     )
     stems, kept = _given(), set()
     for row in found.orderBy("bytes", "stem").toLocalIterator():
         if row.shorter not in kept:
-            stems[row.stem % (1 << 64)] = (row.bytes, LEARNED, row.weight)
+            stems[row.stem % (1 << 64)] = (row.bytes, LEARNED, min(row.weight, MAX_WEIGHT))
         kept.add(row.stem)
     return Lexicon(stems)
 
