@@ -72,6 +72,15 @@ PROFILED_NAMES: list[str] = [
 ]
 KEPT_NAMES: list[str] = [name for _, name in KEPT_RELATIONS]
 
+# Columns of the parsed tables.
+CHECKED_EXPORT = (
+    "kind string, line_no bigint, value string, id bigint, name string, extended_name string, info string, type int, "
+    "source bigint, destination bigint, weight double, reason string, table_name string, status string"
+)
+CHECKED_VECTORS = (
+    "line_no bigint, value string, word string, numbers int, vector array<double>, reason string, status string"
+)
+
 
 def stage_done(spark: SparkSession, path: str) -> bool:
     """True when the output at `path` exists; see `write_once`."""
@@ -111,25 +120,31 @@ def write_checked_export(relation_type_lines: DataFrame, dump_lines: DataFrame,
     Filtering and joining the typed columns of this written table keeps later plans
     small: filters on the parsed columns are not pushed back into the parse expressions.
     """
-    checked = checked_export(relation_type_lines).withColumn("table_name", F.lit(RELATION_TYPE_LINES)).unionByName(
-        checked_export(dump_lines).withColumn("table_name", F.lit(DUMP_LINES))
-    )
-    return _write_checked(checked, out)
+
+    def parse() -> DataFrame:
+        return checked_export(relation_type_lines).withColumn("table_name", F.lit(RELATION_TYPE_LINES)).unionByName(
+            checked_export(dump_lines).withColumn("table_name", F.lit(DUMP_LINES))
+        )
+
+    return _write_checked(dump_lines.sparkSession, parse, out)
 
 
 def write_mixed_export(lines: DataFrame, out: str) -> DataFrame:
     """`write_checked_export` for one table with all kinds of lines, in any order."""
     table = F.when(F.col("kind") == RELATION_TYPE, RELATION_TYPE_LINES).otherwise(DUMP_LINES)
-    return _write_checked(checked_export(lines).withColumn("table_name", table), out)
+    return _write_checked(lines.sparkSession, lambda: checked_export(lines).withColumn("table_name", table), out)
+
 
+def _write_checked(spark: SparkSession, parse: Callable[[], DataFrame], out: str) -> DataFrame:
+    """Write what `parse` returns, unless `out` exists: building the parser's plan alone takes a second."""
 
-def _write_checked(checked: DataFrame, out: str) -> DataFrame:
-    spark = checked.sparkSession
-    checked = _with_status(checked)
-    # The parser's fused code is too large for the JIT; see lexrel.session.
-    with scoped_conf(spark, codegen_conf(spark)):
-        write_once(spark, out, lambda path: checked.write.partitionBy("status", "table_name", "kind").parquet(path))
-    return _read_checked(spark, out, checked.schema)
+    def write(path: str) -> None:
+        # The parser's fused code is too large for the JIT; see lexrel.session.
+        with scoped_conf(spark, codegen_conf(spark)):
+            _with_status(parse()).write.partitionBy("status", "table_name", "kind").parquet(path)
+
+    write_once(spark, out, write)
+    return _read_checked(spark, out, CHECKED_EXPORT)
 
 
 def _with_status(checked: DataFrame) -> DataFrame:
@@ -139,7 +154,7 @@ def _with_status(checked: DataFrame) -> DataFrame:
     )
 
 
-def _read_checked(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+def _read_checked(spark: SparkSession, out: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(out).withColumn("valid", F.col("status") == "valid").drop("status")
 
 
@@ -175,9 +190,12 @@ def write_checked_vectors(vector_lines: DataFrame, out: str, dim: int = VECTOR_D
     only) and a boolean `valid`. Skipped when `out` is complete.
     """
     spark = vector_lines.sparkSession
-    checked = _with_status(checked_vector_lines(vector_lines, dim))
-    write_once(spark, out, lambda path: checked.write.partitionBy("status").parquet(path))
-    return _read_checked(spark, out, checked.schema)
+
+    def write(path: str) -> None:
+        _with_status(checked_vector_lines(vector_lines, dim)).write.partitionBy("status").parquet(path)
+
+    write_once(spark, out, write)
+    return _read_checked(spark, out, CHECKED_VECTORS)
 
 
 def build_named_edges(
