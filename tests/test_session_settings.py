@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from lexrel.session import HUGE_METHOD_LIMIT_CONF, JIT_METHOD_LIMIT, codegen_conf, compiles_huge_methods, scoped_conf
+from pathlib import Path
+
+from lexrel.session import (
+    HUGE_METHOD_LIMIT_CONF,
+    JIT_METHOD_LIMIT,
+    codegen_conf,
+    compiles_huge_methods,
+    materialize,
+    scoped_conf,
+)
 
 
 def test_scoped_conf_restores_set_and_unset_options(spark):
@@ -45,3 +54,16 @@ def test_export_parse_leaves_session_options_unchanged(spark, sf0001, scratch):
     out = jobs.write_checked_export(rt, dump, f"{scratch}/export")
     assert out.filter("kind = 'edge'").count() > 0
     assert spark.conf.get(HUGE_METHOD_LIMIT_CONF) == before
+
+
+def test_written_steps_leave_no_shuffle_files(spark, scratch):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(str(folder)) for folder in manager.localDirsString()]
+
+    def shuffled() -> set[Path]:
+        return {file for folder in folders for file in folder.rglob("shuffle_*")}
+
+    before = shuffled()
+    kept = materialize(spark.range(1000).repartition(5, "id"), f"{scratch}/numbers")
+    assert kept.count() == 1000
+    assert not {file for file in shuffled() - before if file.stat().st_size > 1000}
