@@ -1,4 +1,4 @@
-"""Trees that grow one a task: cuts, reruns, and the number of Spark jobs."""
+"""Trees that grow one a task or in parts: cuts, reruns, and the number of Spark jobs."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from lexrel.operators import classify, forests
 
@@ -56,6 +57,26 @@ def test_equal_seeds_give_equal_trees_in_any_order_of_rows(spark):
 
 
 def test_larger_tables_are_left_to_mllib(spark, monkeypatch):
+    """They grow in parts here instead, and the tree is the one that a single task grows."""
+    whole = classify.fit_relation(noisy(spark), "r_isa", "DT")
     monkeypatch.setattr(classify, "TASK_ROWS", 100)
+    monkeypatch.setattr(forests, "PART_ROWS", 50)
     model = classify.fit_relation(noisy(spark), "r_isa", "DT")
-    assert not isinstance(model, forests.Forest)
+    assert isinstance(model, forests.Forest)
+    for name in ("feature", "cut", "share"):
+        assert np.array_equal(getattr(model.trees[0], name), getattr(whole.trees[0], name))
+
+
+def test_a_forest_in_parts_learns_as_well(spark, monkeypatch):
+    train = noisy(spark, 2000).withColumn("is_right", F.rand(1) < 0.5).persist()
+    rows, test = train.filter("is_right"), train.filter("not is_right")
+
+    def hits() -> int:
+        model = classify.fit_relation(rows, "r_isa", "RF")
+        assert len(model.trees) == 50
+        return classify.predict_relation(test, model, "r_isa", "RF").filter("r_isa_label = r_isa_RF_pred").count()
+
+    whole = hits()
+    monkeypatch.setattr(classify, "TASK_ROWS", 100)
+    monkeypatch.setattr(forests, "PART_ROWS", 150)
+    assert hits() >= 0.95 * whole
