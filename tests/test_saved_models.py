@@ -73,3 +73,14 @@ def test_evaluation_on_unseen_terms(spark, network):
     rows = {r.relation: r for r in classify.unseen_term_evaluation(network[2], ["r_isa"]).collect()}
     row = rows["r_isa"]
     assert 0 < row.train_positives < row.train_rows and row.train_rows + row.test_rows < 600 and row.auc > 0.7
+
+
+def test_unseen_terms_of_all_relations_take_one_fit(spark, network, monkeypatch):
+    """Rows without a label are left out for that label only."""
+    fits, grow = [], classify.grow_forests
+    monkeypatch.setattr(classify, "grow_forests", lambda *a: fits.append(len(a[1])) or grow(*a))
+    features = network[2].withColumn("r_carac", F.when(F.rand(2) < 0.7, F.col("r_isa"))).persist()
+    rows = {r.relation: r for r in classify.unseen_term_evaluation(features, ["r_isa", "r_carac", "r_lieu"]).collect()}
+    assert fits == [2]
+    assert 0 < rows["r_carac"].train_rows < rows["r_isa"].train_rows == rows["r_lieu"].train_rows
+    assert rows["r_carac"].auc > 0.7 and rows["r_isa"].auc > 0.7 and rows["r_lieu"].auc is None
