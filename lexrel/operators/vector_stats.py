@@ -26,12 +26,6 @@ def norm(a: Column) -> Column:
     return F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, v: acc + v * v))
 
 
-def cosine(a: Column, b: Column) -> Column:
-    """Cosine similarity; null when either norm is 0."""
-    denominator = norm(a) * norm(b)
-    return F.when(denominator != 0, dot(a, b) / denominator)
-
-
 def vector_quality_report(lines: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
     """One-row summary: line kinds, distinct and repeated words, trailing spaces, norm range.
 
@@ -122,18 +116,24 @@ def relation_vector_similarity(
 
     A pair is positive when any of its rows is above 0, negative when it has known labels
     and none above 0; pairs whose cosine is undefined (a zero norm) are skipped. Statuses
-    are reduced per pair before the vector lookups.
+    are reduced per pair before the vector lookups. The first term's vector travels with each
+    pair, so it is sent in single precision.
     """
     status = [
         F.max(F.when(F.col(r) > 0, 1).when(F.col(r).isNotNull(), 0)).alias(r) for r in relations
     ]
     per_pair = pairs.groupBy(*PAIR_KEY).agg(*status)
-    src = vectors.select(F.col("word").alias("source_name"), F.col("vector").alias("_sv"))
-    dst = vectors.select(F.col("word").alias("destination_name"), F.col("vector").alias("_dv"))
+    length = norm(F.col("vector"))
+    src = vectors.select(
+        F.col("word").alias("source_name"), F.col("vector").cast("array<float>").alias("_sv"), length.alias("_sn")
+    )
+    dst = vectors.select(F.col("word").alias("destination_name"), F.col("vector").alias("_dv"), length.alias("_dn"))
+    lengths = F.col("_sn") * F.col("_dn")
+    # A join by hash: sorting the pairs once they carry a vector would write all of them to disk again.
     with_cos = (
         per_pair.join(src, "source_name")
-        .join(dst, "destination_name")
-        .select(*relations, cosine(F.col("_sv"), F.col("_dv")).alias("cosine"))
+        .join(dst.hint("shuffle_hash"), "destination_name")
+        .select(*relations, F.when(lengths != 0, dot(F.col("_sv"), F.col("_dv")) / lengths).alias("cosine"))
     )
     long = with_cos.filter(F.col("cosine").isNotNull()).unpivot(["cosine"], list(relations), "relation", "status")
     pos, neg = F.col("status") == 1, F.col("status") == 0

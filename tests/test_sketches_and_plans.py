@@ -81,3 +81,10 @@ def test_hub_skew_is_split_by_adaptive_join(spark, sf001):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_pairs_with_long_vectors_are_not_sorted(spark, sf0001):
+    """The second vector is looked up by hash, so that pairs with a vector are not spilled by a sort."""
+    for query in (queries.attach_pair_features, queries.relation_vector_similarity):
+        plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin [destination_name" in plan
