@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from lexrel.operators import classify
+from lexrel.operators.planes import _descend
 
 RELATIONS = ["r_isa", "r_lieu", "r_agent"]
 
@@ -42,3 +44,20 @@ def test_svcs_fitted_together_match_single_fits_in_few_jobs(spark):
     assert min(found.values()) > 1700
     assert abs(found["r_isa"] - hits(train, classify.fit_relation(train, "r_isa", "SVC", {"maxIter": 100}), "r_isa")) <= 10
     assert 0 < jobs < 150
+
+
+def test_steps_that_are_too_long_take_no_pass_of_their_own():
+    draw = np.random.default_rng(2)
+    rows = np.hstack([draw.normal(size=(3000, 6)), np.ones((3000, 1))])
+    side = np.where(rows[:, 0] + draw.normal(size=3000) > 1, 1.0, -1.0)[:, None]
+    fit, asked, losses = _descend(7, 30), np.zeros((7, 1)), []
+    fit.send(None)
+    while True:
+        short = 1 - side * (rows @ asked)
+        losses.append(np.maximum(short, 0).mean(axis=0))
+        try:
+            asked = fit.send((losses[-1], -(rows.T @ (side * (short > 0))).T / len(rows)))
+        except StopIteration:
+            break
+    assert min(map(min, losses)) < 0.6 * losses[0][0]
+    assert len(losses) < 45
